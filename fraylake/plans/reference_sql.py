@@ -244,3 +244,124 @@ BY_QUERY = {
     "alert_latency_by_day": ALERT_LATENCY_BY_DAY_SQL,
     "stage_row_counts": STAGE_ROW_COUNTS_SQL,
 }
+
+# -- lake, stream and database queries --------------------------------------
+
+BRONZE_ALERTS_SQL = "SELECT * FROM bronze_alerts"
+
+BRONZE_ALERTS_AFTER_APPEND_SQL = """
+SELECT * FROM bronze_alerts
+UNION ALL
+SELECT *, CAST(make_timestamp(ts * 1000) AS DATE) AS ingest_date FROM alerts"""
+
+ALERTS_TABLE_SQL = "SELECT * FROM alerts"
+
+ENVELOPES_SQL = "SELECT * FROM position_envelopes"
+
+_SILVER_ALERTS_AFTER_UPSERT_CTE = """
+silver_alerts AS (
+  SELECT *, make_timestamp(ts * 1000) AS event_time, CAST(make_timestamp(ts * 1000) AS DATE) AS date
+  FROM (SELECT * FROM bronze_alerts
+        UNION ALL SELECT *, CAST(make_timestamp(ts * 1000) AS DATE) AS ingest_date FROM alerts)
+  QUALIFY row_number() OVER (PARTITION BY ts, device_a, device_b ORDER BY id) = 1
+)"""
+
+_SILVER_COMBATS_AFTER_UPSERT_CTE = """
+silver_combats AS (
+  SELECT *, make_timestamp(ts * 1000) AS event_time, CAST(make_timestamp(ts * 1000) AS DATE) AS date
+  FROM (SELECT * FROM bronze_combats
+        UNION ALL SELECT *, CAST(make_timestamp(ts * 1000) AS DATE) AS ingest_date FROM combat_results)
+  QUALIFY row_number() OVER (PARTITION BY ts, device_a, device_b ORDER BY id) = 1
+)"""
+
+SILVER_ALERTS_AFTER_UPSERT_SQL = f"WITH {_SILVER_ALERTS_AFTER_UPSERT_CTE}\nSELECT * FROM silver_alerts"
+SILVER_COMBATS_AFTER_UPSERT_SQL = f"WITH {_SILVER_COMBATS_AFTER_UPSERT_CTE}\nSELECT * FROM silver_combats"
+
+ARCHIVED_SNAPSHOTS_SQL = """
+SELECT 'alerts' AS dataset, count(*) AS n_rows, max(id) AS max_id FROM alerts
+UNION ALL SELECT 'combats', count(*), max(id) FROM combat_results"""
+
+PURGED_TABLES_SQL = """
+SELECT 'alerts' AS table_name, count(*) AS rows_before, 0::BIGINT AS rows_after, 10 AS n_columns FROM alerts
+UNION ALL SELECT 'combat_results', count(*), 0::BIGINT, 9 FROM combat_results"""
+
+GOLD_TABLE_TOTALS_SQL = f"""WITH {_CURATED_POSITIONS_CTE}, {_SILVER_COMBATS_CTE},
+hours AS (SELECT hour(event_time) AS hour, count(DISTINCT deviceId) AS n FROM silver GROUP BY 1)
+SELECT 'positions_per_faction_day' AS gold_table,
+       (SELECT count(*) FROM (SELECT DISTINCT date, faction FROM silver)) AS n_rows, (SELECT count(*) FROM silver) AS total
+UNION ALL SELECT 'activity_per_hour', (SELECT count(*) FROM hours), (SELECT coalesce(sum(n), 0)::BIGINT FROM hours)
+UNION ALL SELECT 'volume_by_day_type', (SELECT count(DISTINCT dayofweek(event_time) IN (0, 6)) FROM silver), (SELECT count(*) FROM silver)
+UNION ALL SELECT 'faction_ranking', (SELECT count(DISTINCT winner_faction) FROM silver_combats), (SELECT count(*) FROM silver_combats)
+UNION ALL SELECT 'combat_history', (SELECT count(DISTINCT date) FROM silver_combats), (SELECT count(*) FROM silver_combats)"""
+
+LAKE_REFRESH_COUNTS_SQL = f"""WITH {_CURATED_POSITIONS_CTE}, {_SILVER_ALERTS_AFTER_UPSERT_CTE}, {_SILVER_COMBATS_AFTER_UPSERT_CTE}
+SELECT 'bronze_alerts' AS dataset, (SELECT count(*) FROM bronze_alerts) + (SELECT count(*) FROM alerts) AS n_rows
+UNION ALL SELECT 'bronze_combats', (SELECT count(*) FROM bronze_combats) + (SELECT count(*) FROM combat_results)
+UNION ALL SELECT 'silver_positions', count(*) FROM silver
+UNION ALL SELECT 'silver_alerts', count(*) FROM silver_alerts
+UNION ALL SELECT 'silver_combats', count(*) FROM silver_combats
+UNION ALL SELECT 'positions_per_faction_day', count(*) FROM (SELECT DISTINCT date, faction FROM silver)
+UNION ALL SELECT 'activity_per_hour', count(DISTINCT hour(event_time)) FROM silver
+UNION ALL SELECT 'volume_by_day_type', count(DISTINCT dayofweek(event_time) IN (0, 6)) FROM silver
+UNION ALL SELECT 'faction_ranking', count(DISTINCT winner_faction) FROM silver_combats
+UNION ALL SELECT 'combat_history', count(DISTINCT date) FROM silver_combats
+UNION ALL SELECT 'alerts', 0
+UNION ALL SELECT 'combat_results', 0"""
+
+LAKE_REPORT_ANSWERS_SQL = f"""WITH {_CURATED_POSITIONS_CTE}, {_SILVER_ALERTS_CTE}, {_SILVER_COMBATS_CTE},
+q1 AS (SELECT CASE WHEN dayofweek(event_time) IN (0, 6) THEN 'true' ELSE 'false' END AS label, count(*) AS n FROM silver_alerts GROUP BY 1),
+q2 AS (SELECT faction AS label, count(*) AS n FROM silver GROUP BY 1),
+q3 AS (SELECT hour(event_time) AS hour, count(*) AS n FROM silver_alerts GROUP BY 1 ORDER BY n DESC, hour LIMIT 5),
+q4 AS (SELECT winner_faction AS label, count(*) AS n FROM silver_combats GROUP BY 1 ORDER BY n DESC, label LIMIT 20)
+SELECT 'Q1' AS question, CAST(row_number() OVER (ORDER BY label) AS INTEGER) AS position, label, n FROM q1
+UNION ALL SELECT 'Q2', CAST(row_number() OVER (ORDER BY n DESC, label ASC NULLS LAST) AS INTEGER), label, n FROM q2
+UNION ALL SELECT 'Q3', CAST(row_number() OVER (ORDER BY n DESC, CAST(hour AS VARCHAR)) AS INTEGER), CAST(hour AS VARCHAR), n FROM q3
+UNION ALL SELECT 'Q4', CAST(row_number() OVER (ORDER BY n DESC, label ASC NULLS LAST) AS INTEGER), label, n FROM q4"""
+
+# Alerts on the live stream: parsed records (not validated), paired within
+# the 15-second interval of their broker time.
+STREAM_PROXIMITY_ALERTS_SQL = f"""WITH {_CURATED_POSITIONS_CTE},
+p AS (
+  SELECT (epoch_us(kafka_ts) // 1000) // 15000 AS batch_id, * FROM parsed
+  WHERE deviceId IS NOT NULL AND faction IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)
+),
+pairs AS (
+  SELECT make_timestamp(a.batch_id * 15000 * 1000) AS batch_start, greatest(a.ts, b.ts) AS ts,
+         a.deviceId AS device_a, b.deviceId AS device_b, a.faction AS faction_a, b.faction AS faction_b,
+         (a.latitude + b.latitude) / 2 AS latitude, (a.longitude + b.longitude) / 2 AS longitude,
+         2 * 6371000.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END)) AS distance_m
+  FROM p a JOIN p b ON a.batch_id = b.batch_id AND a.deviceId < b.deviceId AND a.faction <> b.faction,
+  LATERAL (SELECT pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2) AS h)
+)
+SELECT * FROM pairs WHERE distance_m < 50 AND ts IS NOT NULL"""
+
+BY_QUERY.update(
+    {
+        "silver_positions": CURATED_POSITIONS_SQL,
+        "parquet_scan": CURATED_POSITIONS_SQL,
+        "stream_silver_positions": CURATED_POSITIONS_SQL,
+        "silver_positions_merge": CURATED_POSITIONS_SQL,
+        "silver_alerts": SILVER_ALERTS_SQL,
+        "parquet_partitioned_overwrite": SILVER_ALERTS_SQL,
+        "silver_combats": SILVER_COMBATS_SQL,
+        "optional_scan": SILVER_COMBATS_SQL,
+        "silver_alerts_merge": SILVER_ALERTS_AFTER_UPSERT_SQL,
+        "silver_combats_merge": SILVER_COMBATS_AFTER_UPSERT_SQL,
+        "avro_scan": BRONZE_ALERTS_SQL,
+        "avro_append": BRONZE_ALERTS_AFTER_APPEND_SQL,
+        "jdbc_scan": ALERTS_TABLE_SQL,
+        "parquet_overwrite": FACTION_RANKING_SQL,
+        "stream_source": ENVELOPES_SQL,
+        "bronze_ingest_stream": BRONZE_ENVELOPES_SQL,
+        "stream_resume": BRONZE_ENVELOPES_SQL,
+        "stream_faction_day_counts": POSITIONS_PER_FACTION_DAY_SQL,
+        "stream_resolve_combats": RESOLVED_COMBATS_SQL,
+        "archive_and_purge": ARCHIVED_SNAPSHOTS_SQL,
+        "jdbc_purge": PURGED_TABLES_SQL,
+        "gold_refresh": GOLD_TABLE_TOTALS_SQL,
+        "lake_refresh": LAKE_REFRESH_COUNTS_SQL,
+        "lake_reports": LAKE_REPORT_ANSWERS_SQL,
+        "stream_proximity_alerts": STREAM_PROXIMITY_ALERTS_SQL,
+    }
+)

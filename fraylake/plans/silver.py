@@ -103,7 +103,7 @@ def _date_filter(dates: list) -> F.Column:
     return cond
 
 
-def merge_silver_positions(spark: SparkSession, increment_rows: DataFrame, paths: LakePaths) -> int:
+def merge_silver_positions(spark: SparkSession, increment_rows: DataFrame, paths: LakePaths, return_dates: bool = False):
     """Merge one increment of bronze rows into silver positions.
 
     The increment is parsed and validated; for every event date it touches,
@@ -117,7 +117,7 @@ def merge_silver_positions(spark: SparkSession, increment_rows: DataFrame, paths
     fresh = _silver_with_provenance(valid).checkpoint(eager=True)
     dates = _touched_dates(fresh)
     if not dates:
-        return 0
+        return (0, dates) if return_dates else 0
     if lake.exists(spark, path):
         stored = spark.read.schema(_positions_disk_schema()).parquet(path).where(_date_filter(dates))
         stored = stored.select(*fresh.columns)
@@ -125,7 +125,32 @@ def merge_silver_positions(spark: SparkSession, increment_rows: DataFrame, paths
     else:
         combined = fresh
     merged = curate.keep_first(combined, ["deviceId", "ts"], _PROVENANCE).checkpoint(eager=True)
-    return _write_counted(merged, path, POSITION_PARTITIONS, "merge_silver_positions", dynamic=True)
+    n = _replace_dates(merged, path, dates)
+    return (n, dates) if return_dates else n
+
+
+def _date_folder(d) -> str:
+    return "date=__HIVE_DEFAULT_PARTITION__" if d is None else f"date={d.isoformat()}"
+
+
+def _replace_dates(merged: DataFrame, path: str, dates: list) -> int:
+    """Replace the whole ``date=`` folder of every touched date, faction
+    sub-partitions included, so that a row whose winning copy moved to another
+    faction leaves no stale copy behind. Each date is one distributed write."""
+    total = 0
+    for d in dates:
+        rows = merged.where(F.col("date").isNull() if d is None else F.col("date") == F.lit(d)).drop("date")
+        obs = Observation(f"merge_positions_{d}")
+        (
+            rows.observe(obs, F.count(F.lit(1)).alias("n_rows"))
+            .hint("rebalance", "faction")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("faction")
+            .parquet(f"{path}/{_date_folder(d)}")
+        )
+        total += int(obs.get.get("n_rows", 0))
+    return total
 
 
 def merge_silver_events(spark: SparkSession, snapshot: DataFrame, paths: LakePaths, name: str) -> int:
