@@ -40,8 +40,10 @@ def parse_positions(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     value = F.col("value")
     if dict(records.dtypes).get("value") == "binary":
         value = value.cast("string")
-    parsed = records.select(*keep, parse_message(value).alias("_m"))
-    return parsed.select(*keep, *[F.col("_m." + f).alias(f) for f in POSITION_FIELDS])
+    # The parsed struct is produced by a generator (one row in, one row out):
+    # later filters on its fields then stay above it instead of being pushed
+    # down as copies of the parse, so each message is parsed exactly once.
+    return records.select(*keep, F.inline(F.array(parse_message(value))))
 
 
 def valid_positions(parsed: DataFrame) -> DataFrame:
