@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraylake import schemas
 from fraylake.operators import marts
+from fraylake.session import observed
 from fraylake.sources import lake
 from fraylake.sources.lake import LakePaths
 
@@ -48,11 +49,11 @@ def gold_refresh(spark: SparkSession, paths: LakePaths) -> DataFrame:
     for name, df in gold_marts(silver, combats).items():
         obs = Observation(f"gold_{name}")
         col = COUNT_COLUMN[name]
-        observed = df.observe(obs, F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("total"))
+        watched = df.observe(obs, F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("total"))
         # Marts are small (bounded by their group keys): one sorted file each.
-        lake.parquet_overwrite(observed.coalesce(1), paths.gold(name))
-        m = obs.get
-        report.append((name, int(m.get("n_rows", 0)), int(m.get("total", 0))))
+        lake.parquet_overwrite(watched.coalesce(1), paths.gold(name))
+        m = observed(obs, n_rows=0, total=0)
+        report.append((name, int(m["n_rows"]), int(m["total"])))
     write_serving_document(spark, paths)
     return spark.createDataFrame(report, "gold_table string, n_rows bigint, total bigint")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fraylake import schemas
 from fraylake.operators import curate
 from fraylake.sources import lake
-from fraylake.session import checkpoint_root
+from fraylake.session import checkpoint_root, observed
 from fraylake.sources.lake import LakePaths
 
 POSITION_PARTITIONS = ["date", "faction"]
@@ -38,18 +38,18 @@ def _silver_with_provenance(valid: DataFrame) -> DataFrame:
 
 def _write_counted(df: DataFrame, path: str, partition_by: list[str], name: str, dynamic: bool = False) -> int:
     obs = Observation(name)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
+    watched = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
     if dynamic:
         (
-            observed.hint("rebalance", *partition_by)
+            watched.hint("rebalance", *partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(path)
         )
     else:
-        lake.parquet_overwrite(observed, path, partition_by)
-    return int(obs.get.get("n_rows", 0))
+        lake.parquet_overwrite(watched, path, partition_by)
+    return int(observed(obs, n_rows=0)["n_rows"])
 
 
 def write_silver_positions(bronze_rows: DataFrame, paths: LakePaths) -> int:
@@ -149,7 +149,7 @@ def _replace_dates(merged: DataFrame, path: str, dates: list) -> int:
             .partitionBy("faction")
             .parquet(f"{path}/{_date_folder(d)}")
         )
-        total += int(obs.get.get("n_rows", 0))
+        total += int(observed(obs, n_rows=0)["n_rows"])
     return total
 
 

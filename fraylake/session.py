@@ -62,3 +62,13 @@ def local_session(app: str = "fraylake", cores: int | str = "*", **conf) -> Spar
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def observed(observation, **defaults) -> dict:
+    """Metrics of an ``Observation`` after its action. A write that processed
+    no rows may report none; the given defaults (zero counts) stand in."""
+    try:
+        got = observation.get or {}
+    except Exception:
+        got = {}
+    return {**defaults, **{k: v for k, v in got.items() if v is not None}}
