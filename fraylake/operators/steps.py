@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraylake.functions.geo import haversine_m, is_finite
+from fraylake.operators.proximity import floor_div
 
 DEFAULT_BUCKET_MS = 3_600_000
 
@@ -25,7 +26,7 @@ def device_steps(silver: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataF
     a coordinate is null or not finite."""
     rows = silver.select(
         "deviceId", "ts", "latitude", "longitude",
-        F.floor(F.col("ts") / F.lit(bucket_ms)).cast("long").alias("bucket"),
+        floor_div(F.col("ts"), bucket_ms).alias("bucket"),
     )
     # Last row of every (device, bucket) and the next non-empty bucket of the device.
     last = rows.groupBy("deviceId", "bucket").agg(

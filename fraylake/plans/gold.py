@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraylake import schemas
 from fraylake.operators import marts
-from fraylake.session import observed
+from fraylake.session import checkpoint_root, observed
 from fraylake.sources import lake
 from fraylake.sources.lake import LakePaths
 
@@ -21,12 +21,24 @@ COUNT_COLUMN = {
 }
 
 
+def position_rollup(silver_positions: DataFrame) -> DataFrame:
+    """Positions counted per (date, hour, faction, deviceId): one scan of
+    silver feeds all three position marts. Much smaller than silver (a device
+    reports every 15 s, so up to 240 positions fold into one row per hour)."""
+    return silver_positions.groupBy(
+        "date", F.hour("event_time").cast("int").alias("hour"), "faction", "deviceId"
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
 def gold_marts(silver_positions: DataFrame, silver_combats: DataFrame) -> dict[str, DataFrame]:
-    """The five marts as lazy DataFrames."""
+    """The five marts as lazy DataFrames. The three position marts read one
+    rollup, materialised once under the checkpoint folder."""
+    rollup = position_rollup(silver_positions).checkpoint(eager=True)
+    weekend = F.dayofweek("date").isin(1, 7)
     return {
-        "positions_per_faction_day": marts.positions_per_faction_day(silver_positions),
-        "activity_per_hour": marts.activity_per_hour(silver_positions),
-        "volume_by_day_type": marts.volume_by_day_type(silver_positions),
+        "positions_per_faction_day": rollup.groupBy("date", "faction").agg(F.sum("n").cast("long").alias("nb_positions")),
+        "activity_per_hour": rollup.groupBy("hour").agg(F.count_distinct("deviceId").alias("active_devices")).orderBy("hour"),
+        "volume_by_day_type": rollup.groupBy(weekend.alias("is_weekend")).agg(F.sum("n").cast("long").alias("nb_positions")).orderBy("is_weekend"),
         "faction_ranking": marts.faction_ranking(silver_combats),
         "combat_history": marts.combat_history(silver_combats),
     }
@@ -43,6 +55,7 @@ def gold_refresh(spark: SparkSession, paths: LakePaths) -> DataFrame:
     Returns one row per gold table: its row count and the sum of its count
     column, both observed while writing.
     """
+    checkpoint_root(spark)
     silver = lake.read_silver_positions(spark, paths)
     combats = lake.read_silver_events(spark, paths, "combats")
     report = []
