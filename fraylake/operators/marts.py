@@ -130,3 +130,13 @@ def serving_document(
     ]
     one = spark.range(1).select(*cols)
     return one.select(F.to_json(F.struct(*[F.col(name) for name, *_ in parts]), {"ignoreNullFields": "false"}).alias("document"))
+
+
+def faction_head_to_head(combats: DataFrame) -> DataFrame:
+    """Wins per (winner_faction, loser_faction): which faction beats which.
+    Most wins first, ties by winner then loser."""
+    return (
+        combats.groupBy("winner_faction", "loser_faction")
+        .agg(F.count(F.lit(1)).alias("nb_wins"))
+        .orderBy(F.col("nb_wins").desc(), F.col("winner_faction").asc_nulls_last(), F.col("loser_faction").asc_nulls_last())
+    )

@@ -52,3 +52,17 @@ def device_steps(silver: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataF
         F.col("_prev.ts").alias("prev_ts"),
         F.when(ok, haversine_m("_prev.latitude", "_prev.longitude", "latitude", "longitude")).alias("step_m"),
     )
+
+
+def device_daily_distance(silver: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Distance travelled per device and event date: the number of steps and
+    the sum of their great-circle lengths (steps with an unknown length count
+    as steps but add no distance). A step belongs to the date of its later
+    position."""
+    from fraylake.functions.timecols import event_date
+
+    return (
+        device_steps(silver, bucket_ms)
+        .groupBy("deviceId", event_date("ts").alias("date"))
+        .agg(F.count(F.lit(1)).alias("n_steps"), F.coalesce(F.sum("step_m"), F.lit(0.0)).alias("distance_m"))
+    )

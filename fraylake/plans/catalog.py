@@ -213,3 +213,15 @@ def late_positions_by_date(spark: SparkSession, d: str) -> DataFrame:
 
 def alert_latency_by_day(spark: SparkSession, d: str) -> DataFrame:
     return latency.alert_latency_by_day(_alerts(spark, d), _bronze(spark, d, "bronze_alerts"))
+
+
+# -- further analyses -------------------------------------------------------
+
+def faction_head_to_head(spark: SparkSession, d: str) -> DataFrame:
+    """Which faction beats which: wins per (winner, loser) over curated combats."""
+    return marts.faction_head_to_head(silver_combats(spark, d))
+
+
+def device_daily_distance(spark: SparkSession, d: str) -> DataFrame:
+    """Steps and metres travelled per device and event date."""
+    return steps.device_daily_distance(silver_positions(spark, d))

@@ -365,3 +365,28 @@ BY_QUERY.update(
         "stream_proximity_alerts": STREAM_PROXIMITY_ALERTS_SQL,
     }
 )
+
+FACTION_HEAD_TO_HEAD_SQL = f"""WITH {_SILVER_COMBATS_CTE}
+SELECT winner_faction, loser_faction, count(*) AS nb_wins FROM silver_combats GROUP BY 1, 2
+ORDER BY nb_wins DESC, winner_faction, loser_faction"""
+
+# Steps and metres travelled per device and event date.
+DEVICE_DAILY_DISTANCE_SQL = f"""WITH {_CURATED_POSITIONS_CTE},
+steps AS (
+  SELECT deviceId, ts, latitude, longitude,
+         lag(ts) OVER w AS prev_ts, lag(latitude) OVER w AS prev_lat, lag(longitude) OVER w AS prev_lon
+  FROM silver WINDOW w AS (PARTITION BY deviceId ORDER BY ts)
+),
+lengths AS (
+  SELECT deviceId, ts, 2 * 6371000.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END)) AS step_m
+  FROM (
+    SELECT *, pow(sin(radians(latitude - prev_lat) / 2), 2)
+              + cos(radians(prev_lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - prev_lon) / 2), 2) AS h
+    FROM steps WHERE prev_ts IS NOT NULL
+  )
+)
+SELECT deviceId, CAST(make_timestamp(ts * 1000) AS DATE) AS date, count(*) AS n_steps,
+       coalesce(sum(step_m), 0.0) AS distance_m
+FROM lengths GROUP BY 1, 2"""
+
+BY_QUERY.update({"faction_head_to_head": FACTION_HEAD_TO_HEAD_SQL, "device_daily_distance": DEVICE_DAILY_DISTANCE_SQL})
