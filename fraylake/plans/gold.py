@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraylake import schemas
 from fraylake.operators import marts
-from fraylake.session import checkpoint_root, observed
+from fraylake.session import checkpoint_root, observed, run_concurrently
 from fraylake.sources import lake
 from fraylake.sources.lake import LakePaths
 
@@ -58,15 +58,22 @@ def gold_refresh(spark: SparkSession, paths: LakePaths) -> DataFrame:
     checkpoint_root(spark)
     silver = lake.read_silver_positions(spark, paths)
     combats = lake.read_silver_events(spark, paths, "combats")
-    report = []
-    for name, df in gold_marts(silver, combats).items():
-        obs = Observation(f"gold_{name}")
-        col = COUNT_COLUMN[name]
-        watched = df.observe(obs, F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("total"))
-        # Marts are small (bounded by their group keys): one sorted file each.
-        lake.parquet_overwrite(watched.coalesce(1), paths.gold(name))
-        m = observed(obs, n_rows=0, total=0)
-        report.append((name, int(m["n_rows"]), int(m["total"])))
+
+    def write(name: str, df: DataFrame):
+        def run():
+            obs = Observation(f"gold_{name}")
+            col = COUNT_COLUMN[name]
+            watched = df.observe(obs, F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("total"))
+            # Marts are small (bounded by their group keys): one sorted file each.
+            lake.parquet_overwrite(watched.coalesce(1), paths.gold(name))
+            m = observed(obs, n_rows=0, total=0)
+            return (name, int(m["n_rows"]), int(m["total"]))
+
+        return run
+
+    # The five writes are independent jobs; they run side by side.
+    done = run_concurrently({name: write(name, df) for name, df in gold_marts(silver, combats).items()})
+    report = [done[name] for name in COUNT_COLUMN]
     write_serving_document(spark, paths)
     return spark.createDataFrame(report, "gold_table string, n_rows bigint, total bigint")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraylake import schemas
 from fraylake.operators import curate
 from fraylake.plans import gold, reports, silver
-from fraylake.session import scratch_folder, use_utc
+from fraylake.session import run_concurrently, scratch_folder, use_utc
 from fraylake.sources import lake
 from fraylake.sources.lake import LakePaths
 from fraylake.sources.tables import read_table
@@ -23,13 +23,12 @@ def new_lake(spark: SparkSession) -> LakePaths:
 
 def build_silver(spark: SparkSession, tables_dir: str, paths: LakePaths, events: tuple[str, ...] = ("alerts", "combats")) -> dict[str, int]:
     """Curate the exported tables into the silver zone of ``paths``."""
-    counts = {}
     envelopes = read_table(spark, tables_dir, "position_envelopes")
-    counts["silver_positions"] = silver.write_silver_positions(curate.bronze_envelope(envelopes), paths)
+    tasks = {"silver_positions": lambda: silver.write_silver_positions(curate.bronze_envelope(envelopes), paths)}
     for name in events:
         bronze = read_table(spark, tables_dir, f"bronze_{name}")
-        counts[f"silver_{name}"] = silver.write_silver_events(bronze, paths, name)
-    return counts
+        tasks[f"silver_{name}"] = (lambda b, n: lambda: silver.write_silver_events(b, paths, n))(bronze, name)
+    return run_concurrently(tasks)
 
 
 def silver_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

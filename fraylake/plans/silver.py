@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fraylake import schemas
 from fraylake.operators import curate
 from fraylake.sources import lake
-from fraylake.session import checkpoint_root, observed
+from fraylake.session import checkpoint_root, observed, run_concurrently
 from fraylake.sources.lake import LakePaths
 
 POSITION_PARTITIONS = ["date", "faction"]
@@ -81,12 +81,13 @@ def read_bronze_events(spark: SparkSession, paths: LakePaths, name: str) -> Data
 def silver_refresh(spark: SparkSession, paths: LakePaths) -> dict[str, int]:
     """Rebuild the three silver tables from bronze. Positions are required;
     alerts and combats are skipped when their archive is absent."""
-    counts = {"silver_positions": write_silver_positions(read_bronze_positions(spark, paths), paths)}
+    tasks = {"silver_positions": lambda: write_silver_positions(read_bronze_positions(spark, paths), paths)}
     for name in ("alerts", "combats"):
         bronze = read_bronze_events(spark, paths, name)
         if bronze is not None:
-            counts[f"silver_{name}"] = write_silver_events(bronze, paths, name)
-    return counts
+            tasks[f"silver_{name}"] = (lambda b, n: lambda: write_silver_events(b, paths, n))(bronze, name)
+    # The three rebuilds are independent jobs; they run side by side.
+    return run_concurrently(tasks)
 
 
 def _touched_dates(df: DataFrame) -> list:

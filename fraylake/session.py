@@ -72,3 +72,16 @@ def observed(observation, **defaults) -> dict:
     except Exception:
         got = {}
     return {**defaults, **{k: v for k, v in got.items() if v is not None}}
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from driver threads so their jobs share
+    the cluster; returns each task's result by name. The first failure is
+    raised after all tasks have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return {k: fn() for k, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {k: pool.submit(fn) for k, fn in tasks.items()}
+    return {k: f.result() for k, f in futures.items()}
