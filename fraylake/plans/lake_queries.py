@@ -31,6 +31,27 @@ def build_silver(spark: SparkSession, tables_dir: str, paths: LakePaths, events:
     return run_concurrently(tasks)
 
 
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows produced by each stage of a lake build, counted while writing:
+    records read, valid records and curated positions in the silver
+    positions job, archived and curated rows in the alert and combat jobs,
+    and the rows of the live operational tables."""
+    paths = new_lake(spark)
+    envelopes = read_table(spark, tables_dir, "position_envelopes")
+    tasks = {"positions": lambda: silver.stage_counts(curate.bronze_envelope(envelopes), paths)}
+    for name in ("alerts", "combats"):
+        bronze = read_table(spark, tables_dir, f"bronze_{name}")
+        tasks[name] = (lambda b, n: lambda: silver.event_stage_counts(b, paths, n))(bronze, name)
+    counts = {}
+    for part in run_concurrently(tasks).values():
+        counts.update(part)
+    counts["alerts"] = read_table(spark, tables_dir, "alerts").count()
+    counts["combat_results"] = read_table(spark, tables_dir, "combat_results").count()
+    order = ["envelopes", "valid_positions", "silver_positions", "bronze_alerts", "silver_alerts",
+             "bronze_combats", "silver_combats", "alerts", "combat_results"]
+    return spark.createDataFrame([(k, int(counts[k])) for k in order], "dataset string, n_rows bigint")
+
+
 def silver_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = new_lake(spark)
     build_silver(spark, tables_dir, paths, events=())

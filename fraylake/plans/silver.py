@@ -52,17 +52,40 @@ def _write_counted(df: DataFrame, path: str, partition_by: list[str], name: str,
     return int(observed(obs, n_rows=0)["n_rows"])
 
 
+def stage_counts(bronze_rows: DataFrame, paths: LakePaths) -> dict[str, int]:
+    """Full rebuild of silver positions that also reports the rows seen at
+    each stage (records read, valid records, curated rows), all observed in
+    the one write job."""
+    seen, passed = Observation("position_records"), Observation("valid_positions")
+    rows = bronze_rows.observe(seen, F.count(F.lit(1)).alias("n"))
+    valid = curate.valid_positions(curate.parse_positions(rows)).observe(passed, F.count(F.lit(1)).alias("n"))
+    curated = _write_counted(_silver_with_provenance(valid), paths.silver("positions"), POSITION_PARTITIONS, "silver_positions")
+    return {
+        "envelopes": int(observed(seen, n=0)["n"]),
+        "valid_positions": int(observed(passed, n=0)["n"]),
+        "silver_positions": curated,
+    }
+
+
 def write_silver_positions(bronze_rows: DataFrame, paths: LakePaths) -> int:
     """Full rebuild of silver positions from bronze rows (text values):
     parse, validate, deduplicate, date; overwrite partitioned by date and
     faction. Returns the curated row count."""
-    valid = curate.valid_positions(curate.parse_positions(bronze_rows))
-    return _write_counted(_silver_with_provenance(valid), paths.silver("positions"), POSITION_PARTITIONS, "silver_positions")
+    return stage_counts(bronze_rows, paths)["silver_positions"]
+
+
+def event_stage_counts(bronze: DataFrame, paths: LakePaths, name: str) -> dict[str, int]:
+    """Full rebuild of silver alerts or combats, reporting the archived rows
+    read and the curated rows written, observed in the write job."""
+    seen = Observation(f"bronze_{name}")
+    rows = bronze.observe(seen, F.count(F.lit(1)).alias("n"))
+    curated = _write_counted(curate.curate_events(rows), paths.silver(name), EVENT_PARTITIONS, f"silver_{name}")
+    return {f"bronze_{name}": int(observed(seen, n=0)["n"]), f"silver_{name}": curated}
 
 
 def write_silver_events(bronze: DataFrame, paths: LakePaths, name: str) -> int:
     """Full rebuild of silver alerts or combats from their bronze archive."""
-    return _write_counted(curate.curate_events(bronze), paths.silver(name), EVENT_PARTITIONS, f"silver_{name}")
+    return event_stage_counts(bronze, paths, name)[f"silver_{name}"]
 
 
 def read_bronze_positions(spark: SparkSession, paths: LakePaths) -> DataFrame:

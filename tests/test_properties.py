@@ -136,3 +136,12 @@ def test_sketch_exact_for_small_groups_and_close_for_large(spark):
             assert approx[k] == n
         else:
             assert abs(approx[k] - n) <= round(0.05 * n)
+
+
+def test_hot_cube_split_gives_the_same_pairs(spark):
+    # Every point in one tiny area: one crowded cube per batch.
+    rows = clustered_points(11, [(45.0, 7.0)], 500, 0.0002)
+    df = spark.createDataFrame(rows, "batch_id long, ts long, deviceId string, latitude double, longitude double, faction string")
+    plain = sorted(tuple(r) for r in proximity.proximity_pairs(df, 50.0, "batch_id").collect())
+    split = sorted(tuple(r) for r in proximity.proximity_pairs(df, 50.0, "batch_id", hot_rows=20).collect())
+    assert plain == split and len(plain) > 1000
