@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-table folders, DuckDB."""
+"""Shared fixtures: one local Spark session and the test-table folders."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ["position_envelopes", "alerts", "combat_results", "bronze_alerts", "bronze_combats"]
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -38,13 +36,3 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def duck_for(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.sql("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con

@@ -39,3 +39,17 @@ def close_bags(a, b, rel: float = 1e-9) -> bool:
             elif x != y:
                 return False
     return True
+
+
+TABLES = ["position_envelopes", "alerts", "combat_results", "bronze_alerts", "bronze_combats"]
+
+
+def duck_for(folder: str):
+    """A DuckDB connection with one view per input table of ``folder``."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con

@@ -5,8 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_for
-from helpers import bag
+from helpers import bag, duck_for
 from fraylake.plans import catalog, lake_queries, reference_sql
 
 CATALOG_QUERIES = [n for n in reference_sql.BY_QUERY if hasattr(catalog, n)]
