@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraylake import schemas
 from fraylake.operators import curate
 from fraylake.plans import gold, reports, silver
 from fraylake.session import run_concurrently, scratch_folder, use_utc
@@ -94,7 +93,3 @@ def serving_json_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     build_silver(spark, tables_dir, paths, events=("combats",))
     gold.gold_refresh(spark, paths)
     return gold.read_serving_document(spark, paths)
-
-
-def empty_silver_positions(spark: SparkSession) -> DataFrame:
-    return lake.empty_like(spark, schemas.SILVER_POSITION)

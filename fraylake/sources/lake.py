@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraylake import schemas
@@ -148,7 +147,3 @@ def on_disk_schema(schema: T.StructType, partition_cols: list[str]) -> T.StructT
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
-
-
-def count_column_total(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(column), F.lit(0)).cast("long").alias("total"))
