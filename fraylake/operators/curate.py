@@ -83,6 +83,9 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
     Plans as one shuffle on the keys and a sort; Spark's window group limit
     trims each map-side partition to its first row per key before the shuffle.
+    A ``min`` over a struct of all columns would be slightly faster, but it
+    hides the columns inside one aggregate, so downstream queries could no
+    longer prune unused columns from the Parquet scan.
     """
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
