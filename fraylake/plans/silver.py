@@ -37,25 +37,29 @@ def _silver_with_provenance(valid: DataFrame) -> DataFrame:
 
 
 def _write_counted(df: DataFrame, path: str, partition_by: list[str], name: str, dynamic: bool = False) -> int:
+    """Write ``df`` and return its row count, observed in the write stage
+    itself (after the rebalance shuffle): result-stage metrics count each
+    task once even when lost executors force stages to rerun."""
     obs = Observation(name)
-    watched = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
+    watched = df.hint("rebalance", *partition_by).observe(obs, F.count(F.lit(1)).alias("n_rows"))
     if dynamic:
         (
-            watched.hint("rebalance", *partition_by)
-            .write.mode("overwrite")
+            watched.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(path)
         )
     else:
-        lake.parquet_overwrite(watched, path, partition_by)
+        lake.parquet_overwrite(watched, path, partition_by, rebalance=False)
     return int(observed(obs, n_rows=0)["n_rows"])
 
 
 def stage_counts(bronze_rows: DataFrame, paths: LakePaths) -> dict[str, int]:
     """Full rebuild of silver positions that also reports the rows seen at
     each stage (records read, valid records, curated rows), all observed in
-    the one write job."""
+    the one write job. The curated count is taken in the write stage; the
+    two earlier counts are taken before the deduplication shuffle, where a
+    stage rerun after an executor loss could count some rows twice."""
     seen, passed = Observation("position_records"), Observation("valid_positions")
     rows = bronze_rows.observe(seen, F.count(F.lit(1)).alias("n"))
     valid = curate.valid_positions(curate.parse_positions(rows)).observe(passed, F.count(F.lit(1)).alias("n"))
@@ -166,8 +170,8 @@ def _replace_dates(merged: DataFrame, path: str, dates: list) -> int:
         rows = merged.where(F.col("date").isNull() if d is None else F.col("date") == F.lit(d)).drop("date")
         obs = Observation(f"merge_positions_{d}")
         (
-            rows.observe(obs, F.count(F.lit(1)).alias("n_rows"))
-            .hint("rebalance", "faction")
+            rows.hint("rebalance", "faction")
+            .observe(obs, F.count(F.lit(1)).alias("n_rows"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy("faction")

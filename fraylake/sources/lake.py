@@ -44,12 +44,12 @@ class LakePaths:
         return f"{self.root}/gold/serving_document"
 
 
-def avro_append(df: DataFrame, path: str, partition_by: str = "ingest_date") -> None:
+def avro_append(df: DataFrame, path: str, partition_by: str = "ingest_date", rebalance: bool = True) -> None:
     """Append rows to an Avro dataset, one folder per ``partition_by`` value.
-    Rows are rebalanced on the partition column first, so each date gets a
-    few well-sized files instead of one file per task."""
+    Rows are rebalanced on the partition column first (unless the caller did),
+    so each date gets a few well-sized files instead of one file per task."""
     (
-        df.hint("rebalance", partition_by)
+        (df.hint("rebalance", partition_by) if rebalance else df)
         .write.mode("append")
         .partitionBy(partition_by)
         .format(AVRO)
@@ -102,11 +102,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, rebalance: bool = True) -> None:
     """Replace a whole table: no file and no partition of an earlier version
-    survives (static overwrite mode)."""
+    survives (static overwrite mode). Partitioned tables are rebalanced on
+    their partition columns first, unless the caller did."""
     writer = df
-    if partition_by:
+    if partition_by and rebalance:
         writer = df.hint("rebalance", *partition_by)
     w = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
