@@ -130,6 +130,9 @@ def top_winning_factions(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
 
 
 def serving_json(spark: SparkSession, d: str) -> DataFrame:
+    """The dashboard document. The three position arrays derive from the same
+    curated positions; their deduplication shuffle is computed once and
+    reused by all three (exchange reuse)."""
     silver = silver_positions(spark, d)
     return marts.serving_document(
         marts.faction_totals(marts.positions_per_faction_day(silver)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraylake import schemas
 from fraylake.operators import marts
-from fraylake.session import checkpoint_root, observed, run_concurrently
+from fraylake.session import checkpoint_root, materialize, observed, run_concurrently
 from fraylake.sources import lake
 from fraylake.sources.lake import LakePaths
 
@@ -30,15 +30,23 @@ def position_rollup(silver_positions: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def gold_marts(silver_positions: DataFrame, silver_combats: DataFrame) -> dict[str, DataFrame]:
-    """The five marts as lazy DataFrames. The three position marts read one
-    rollup, materialised once under the checkpoint folder."""
-    rollup = position_rollup(silver_positions).checkpoint(eager=True)
+def position_marts(silver_positions: DataFrame) -> dict[str, DataFrame]:
+    """The three position marts from one rollup of silver, materialised once
+    as a Parquet table under the shared checkpoint folder (it survives the
+    loss of executors)."""
+    rollup = materialize(position_rollup(silver_positions), "position-rollup")
     weekend = F.dayofweek("date").isin(1, 7)
     return {
         "positions_per_faction_day": rollup.groupBy("date", "faction").agg(F.sum("n").cast("long").alias("nb_positions")),
         "activity_per_hour": rollup.groupBy("hour").agg(F.count_distinct("deviceId").alias("active_devices")).orderBy("hour"),
         "volume_by_day_type": rollup.groupBy(weekend.alias("is_weekend")).agg(F.sum("n").cast("long").alias("nb_positions")).orderBy("is_weekend"),
+    }
+
+
+def gold_marts(silver_positions: DataFrame, silver_combats: DataFrame) -> dict[str, DataFrame]:
+    """The five marts as lazy DataFrames (position marts via one rollup)."""
+    return {
+        **position_marts(silver_positions),
         "faction_ranking": marts.faction_ranking(silver_combats),
         "combat_history": marts.combat_history(silver_combats),
     }

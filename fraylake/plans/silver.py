@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fraylake import schemas
 from fraylake.operators import curate
 from fraylake.sources import lake
-from fraylake.session import checkpoint_root, observed, run_concurrently
+from fraylake.session import checkpoint_root, materialize, observed, run_concurrently
 from fraylake.sources.lake import LakePaths
 
 POSITION_PARTITIONS = ["date", "faction"]
@@ -142,7 +142,7 @@ def merge_silver_positions(spark: SparkSession, increment_rows: DataFrame, paths
     checkpoint_root(spark)
     path = paths.silver("positions")
     valid = curate.valid_positions(curate.parse_positions(increment_rows))
-    fresh = _silver_with_provenance(valid).checkpoint(eager=True)
+    fresh = materialize(_silver_with_provenance(valid), "merge-increment")
     dates = _touched_dates(fresh)
     if not dates:
         return (0, dates) if return_dates else 0
@@ -152,7 +152,7 @@ def merge_silver_positions(spark: SparkSession, increment_rows: DataFrame, paths
         combined = fresh.unionByName(stored)
     else:
         combined = fresh
-    merged = curate.keep_first(combined, ["deviceId", "ts"], _PROVENANCE).checkpoint(eager=True)
+    merged = materialize(curate.keep_first(combined, ["deviceId", "ts"], _PROVENANCE), "merge-result")
     n = _replace_dates(merged, path, dates)
     return (n, dates) if return_dates else n
 
@@ -188,7 +188,7 @@ def merge_silver_events(spark: SparkSession, snapshot: DataFrame, paths: LakePat
     checkpoint_root(spark)
     path = paths.silver(name)
     schema = schemas.SILVER_ALERT if name == "alerts" else schemas.SILVER_COMBAT
-    fresh = curate.with_event_time(snapshot).select(*schemas.columns(schema)).checkpoint(eager=True)
+    fresh = materialize(curate.with_event_time(snapshot).select(*schemas.columns(schema)), "merge-increment")
     dates = _touched_dates(fresh)
     if not dates:
         return 0
@@ -197,7 +197,7 @@ def merge_silver_events(spark: SparkSession, snapshot: DataFrame, paths: LakePat
         combined = fresh.unionByName(stored.select(*fresh.columns))
     else:
         combined = fresh
-    merged = curate.dedup_events(combined).checkpoint(eager=True)
+    merged = materialize(curate.dedup_events(combined), "merge-result")
     return _write_counted(merged, path, EVENT_PARTITIONS, f"merge_silver_{name}", dynamic=True)
 
 

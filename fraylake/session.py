@@ -85,3 +85,14 @@ def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         futures = {k: pool.submit(fn) for k, fn in tasks.items()}
     return {k: f.result() for k, f in futures.items()}
+
+
+def materialize(df, name: str = "stage"):
+    """Cut lineage by writing ``df`` as Parquet to a new folder under the
+    shared checkpoint root and reading it back (with its schema, so an empty
+    result keeps its columns). Unlike an eager ``checkpoint()``, the plan runs
+    once, and readers can still prune columns."""
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, name).rstrip('/')}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

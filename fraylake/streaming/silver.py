@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fraylake.operators.curate import bronze_envelope
 from fraylake.operators.marts import positions_per_faction_day
 from fraylake.plans import silver
+from fraylake.session import materialize
 from fraylake.sources import lake
 from fraylake.sources.lake import LakePaths
 
@@ -27,7 +28,7 @@ def refresh_counts(spark, paths: LakePaths, dates: list) -> None:
     if not dates:
         return
     stored = lake.read_silver_positions(spark, paths).where(silver._date_filter(dates))
-    counts = positions_per_faction_day(stored).checkpoint(eager=True)
+    counts = materialize(positions_per_faction_day(stored), "live-counts")
     (
         counts.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
