@@ -145,3 +145,39 @@ def test_hot_cube_split_gives_the_same_pairs(spark):
     plain = sorted(tuple(r) for r in proximity.proximity_pairs(df, 50.0, "batch_id").collect())
     split = sorted(tuple(r) for r in proximity.proximity_pairs(df, 50.0, "batch_id", hot_rows=20).collect())
     assert plain == split and len(plain) > 1000
+
+
+def test_serving_document_equals_its_marts(spark, odd_dir):
+    import json
+
+    doc = json.loads(catalog.serving_json(spark, odd_dir).first().document)
+
+    def rows(df):
+        return [r.asDict() for r in df.collect()]
+
+    assert doc["positions_per_faction"] == rows(catalog.faction_totals(spark, odd_dir))
+    assert doc["activity_per_hour"] == rows(catalog.activity_per_hour(spark, odd_dir))
+    assert doc["volume_by_day_type"] == rows(catalog.volume_by_day_type(spark, odd_dir))
+    assert doc["faction_ranking"] == rows(catalog.faction_ranking(spark, odd_dir))
+
+
+def test_serving_document_without_combats(spark):
+    import json
+
+    from fraylake import schemas
+
+    silver = spark.createDataFrame(
+        [(1, None, None, "a", 'QUOTE "Q" \\ É', "ACTIVE", 0.0, 0.0)],
+        "ts long, event_time timestamp, date date, deviceId string, faction string, status string, latitude double, longitude double",
+    )
+    silver = curate.with_event_time(silver.drop("event_time", "date")).select(*schemas.columns(schemas.SILVER_POSITION))
+    empty = spark.createDataFrame([], schemas.FACTION_RANKING)
+    doc = json.loads(
+        marts.serving_document(
+            marts.faction_totals(marts.positions_per_faction_day(silver)),
+            marts.activity_per_hour(silver),
+            marts.volume_by_day_type(silver),
+            empty,
+        ).first().document
+    )
+    assert doc["faction_ranking"] == [] and doc["positions_per_faction"] == [{"faction": 'QUOTE "Q" \\ É', "total_positions": 1}]
