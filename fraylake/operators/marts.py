@@ -140,3 +140,23 @@ def faction_head_to_head(combats: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("nb_wins"))
         .orderBy(F.col("nb_wins").desc(), F.col("winner_faction").asc_nulls_last(), F.col("loser_faction").asc_nulls_last())
     )
+
+
+# Side of the square cells, in degrees, used to locate crowded play areas.
+ZONE_DEGREES = 0.01
+
+
+def hot_zones_by_day(silver_alerts: DataFrame, cell_deg: float = ZONE_DEGREES) -> DataFrame:
+    """Alerts per event date and square cell of ``cell_deg`` degrees (by the
+    alert's midpoint): where fights cluster, most alerts first. A cell is
+    named by its south-west corner index (``floor(latitude / cell_deg)``,
+    ``floor(longitude / cell_deg)``)."""
+    return (
+        silver_alerts.groupBy(
+            "date",
+            F.floor(F.col("latitude") / F.lit(cell_deg)).cast("long").alias("cell_lat"),
+            F.floor(F.col("longitude") / F.lit(cell_deg)).cast("long").alias("cell_lon"),
+        )
+        .agg(F.count(F.lit(1)).alias("nb_alerts"), F.countDistinct("device_a", "device_b").alias("nb_pairs"))
+        .orderBy(F.col("nb_alerts").desc(), "date", "cell_lat", "cell_lon")
+    )

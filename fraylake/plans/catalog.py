@@ -228,3 +228,8 @@ def faction_head_to_head(spark: SparkSession, d: str) -> DataFrame:
 def device_daily_distance(spark: SparkSession, d: str) -> DataFrame:
     """Steps and metres travelled per device and event date."""
     return steps.device_daily_distance(silver_positions(spark, d))
+
+
+def hot_zones_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """Alerts and distinct device pairs per event date and 0.01-degree cell."""
+    return marts.hot_zones_by_day(silver_alerts(spark, d))

@@ -390,3 +390,10 @@ SELECT deviceId, CAST(make_timestamp(ts * 1000) AS DATE) AS date, count(*) AS n_
 FROM lengths GROUP BY 1, 2"""
 
 BY_QUERY.update({"faction_head_to_head": FACTION_HEAD_TO_HEAD_SQL, "device_daily_distance": DEVICE_DAILY_DISTANCE_SQL})
+
+HOT_ZONES_BY_DAY_SQL = f"""WITH {_SILVER_ALERTS_CTE}
+SELECT date, CAST(floor(latitude / 0.01) AS BIGINT) AS cell_lat, CAST(floor(longitude / 0.01) AS BIGINT) AS cell_lon,
+       count(*) AS nb_alerts, count(DISTINCT (device_a, device_b)) AS nb_pairs
+FROM silver_alerts GROUP BY 1, 2, 3"""
+
+BY_QUERY["hot_zones_by_day"] = HOT_ZONES_BY_DAY_SQL
