@@ -164,21 +164,26 @@ def _date_folder(d) -> str:
 def _replace_dates(merged: DataFrame, path: str, dates: list) -> int:
     """Replace the whole ``date=`` folder of every touched date, faction
     sub-partitions included, so that a row whose winning copy moved to another
-    faction leaves no stale copy behind. Each date is one distributed write."""
-    total = 0
-    for d in dates:
-        rows = merged.where(F.col("date").isNull() if d is None else F.col("date") == F.lit(d)).drop("date")
-        obs = Observation(f"merge_positions_{d}")
-        (
-            rows.hint("rebalance", "faction")
-            .observe(obs, F.count(F.lit(1)).alias("n_rows"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("faction")
-            .parquet(f"{path}/{_date_folder(d)}")
-        )
-        total += int(observed(obs, n_rows=0)["n_rows"])
-    return total
+    faction leaves no stale copy behind. Each date is one distributed write;
+    the writes go to different folders and run side by side."""
+
+    def replace(d):
+        def run() -> int:
+            rows = merged.where(F.col("date").isNull() if d is None else F.col("date") == F.lit(d)).drop("date")
+            obs = Observation(f"merge_positions_{d}")
+            (
+                rows.hint("rebalance", "faction")
+                .observe(obs, F.count(F.lit(1)).alias("n_rows"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy("faction")
+                .parquet(f"{path}/{_date_folder(d)}")
+            )
+            return int(observed(obs, n_rows=0)["n_rows"])
+
+        return run
+
+    return sum(run_concurrently({_date_folder(d): replace(d) for d in dates}).values())
 
 
 def merge_silver_events(spark: SparkSession, snapshot: DataFrame, paths: LakePaths, name: str) -> int:
