@@ -122,6 +122,7 @@ def test_parsing(spark):
 
 
 def test_rejection_reasons(spark):
+    # Made-up broker records: a good one, a tombstone, one without device, one without timestamp.
     rows = [(b"k", b'{"ts":1,"deviceId":"a"}', "positions", 0, 1, datetime.datetime(2026, 3, 2), 0),
             (None, None, "positions", 0, 2, datetime.datetime(2026, 3, 2), 0),
             (b"k", b'{"ts":1}', "positions", 0, 3, datetime.datetime(2026, 3, 2), 0),

@@ -20,6 +20,7 @@ T0 = datetime.datetime(2026, 3, 2, 20, 0, 0)
 
 
 def alert_rows(spark, ids, day_offsets=None):
+    """Made-up alert rows with the given ids (days after 2026-03-02)."""
     rows = []
     for i, n in enumerate(ids):
         ts = 1772481600000 + (day_offsets[i] if day_offsets else 0) * 86_400_000 + n
@@ -127,6 +128,8 @@ def test_resolver_cursor(spark, db):
 
 
 def envelope_rows(spark, n, start=0):
+    """Made-up broker records: five devices of two factions a few metres
+    apart, one record a second, every ninth value a tombstone."""
     rows = []
     for i in range(start, start + n):
         value = f'{{"ts":{1772481600000 + 1000 * i},"deviceId":"d{i % 5}","latitude":0.0,"longitude":{0.0001 * (i % 5)},"faction":"{"AB"[i % 2]}","status":"ACTIVE"}}'
