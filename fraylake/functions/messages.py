@@ -22,6 +22,23 @@ def parse_message(value="value") -> Column:
     return F.from_json(v, POSITION_MESSAGE, PARSE_OPTIONS)
 
 
+# Text fields of a message. Spark's JSON reader returns the JSON text of a
+# boolean, object or array found in a text field; such values are wrong types.
+TEXT_FIELDS = ("deviceId", "faction", "status")
+
+
+def wrong_type_text(value: Column, field: str, parsed: Column) -> Column:
+    """True when a parsed text field came from a JSON boolean, object or array.
+
+    Only values that could be such text (``true``/``false`` or starting with
+    ``{`` or ``[``) are checked, by typing the field of the message as a
+    variant; ordinary values cost two string comparisons.
+    """
+    maybe = parsed.isin("true", "false") | parsed.startswith("{") | parsed.startswith("[")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), f"$.{field}", "variant"))
+    return F.when(maybe, (kind == "BOOLEAN") | kind.startswith("OBJECT") | kind.startswith("ARRAY")).otherwise(F.lit(False))
+
+
 def encode_message(prefix: str = "") -> Column:
     """Compact JSON object with the six position fields of a row.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraylake.functions.messages import parse_message
+from fraylake.functions.messages import TEXT_FIELDS, parse_message, wrong_type_text
 from fraylake.functions.timecols import day_of_week, event_date, event_time, hour_of_day
 from fraylake.schemas import POSITION_MESSAGE, columns
 
@@ -43,7 +43,15 @@ def parse_positions(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     # The parsed struct is produced by a generator (one row in, one row out):
     # later filters on its fields then stay above it instead of being pushed
     # down as copies of the parse, so each message is parsed exactly once.
-    return records.select(*keep, F.inline(F.array(parse_message(value))))
+    text = records.select(*keep, value.alias("_text"))
+    parsed = text.select(*keep, "_text", F.inline(F.array(parse_message(F.col("_text")))))
+    fields = [
+        F.when(wrong_type_text(F.col("_text"), f, F.col(f)), F.lit(None).cast("string")).otherwise(F.col(f)).alias(f)
+        if f in TEXT_FIELDS
+        else F.col(f)
+        for f in POSITION_FIELDS
+    ]
+    return parsed.select(*keep, *fields)
 
 
 def valid_positions(parsed: DataFrame) -> DataFrame:

@@ -21,13 +21,16 @@ parsed AS (
   SELECT partition, "offset", key, v AS value, kafka_ts,
     CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.ts') AS BIGINT) END AS ts,
     CASE json_type(j, '$.deviceId') WHEN 'VARCHAR' THEN json_extract_string(j, '$.deviceId')
-         WHEN 'BIGINT' THEN json_extract(j, '$.deviceId')::VARCHAR WHEN 'UBIGINT' THEN json_extract(j, '$.deviceId')::VARCHAR END AS deviceId,
+         WHEN 'BIGINT' THEN json_extract(j, '$.deviceId')::VARCHAR WHEN 'UBIGINT' THEN json_extract(j, '$.deviceId')::VARCHAR
+         WHEN 'DOUBLE' THEN json_extract(j, '$.deviceId')::DOUBLE::VARCHAR END AS deviceId,
     CASE WHEN json_type(j, '$.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(j, '$.latitude')::DOUBLE END AS latitude,
     CASE WHEN json_type(j, '$.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(j, '$.longitude')::DOUBLE END AS longitude,
     CASE json_type(j, '$.faction') WHEN 'VARCHAR' THEN json_extract_string(j, '$.faction')
-         WHEN 'BIGINT' THEN json_extract(j, '$.faction')::VARCHAR WHEN 'UBIGINT' THEN json_extract(j, '$.faction')::VARCHAR END AS faction,
+         WHEN 'BIGINT' THEN json_extract(j, '$.faction')::VARCHAR WHEN 'UBIGINT' THEN json_extract(j, '$.faction')::VARCHAR
+         WHEN 'DOUBLE' THEN json_extract(j, '$.faction')::DOUBLE::VARCHAR END AS faction,
     CASE json_type(j, '$.status') WHEN 'VARCHAR' THEN json_extract_string(j, '$.status')
-         WHEN 'BIGINT' THEN json_extract(j, '$.status')::VARCHAR WHEN 'UBIGINT' THEN json_extract(j, '$.status')::VARCHAR END AS status
+         WHEN 'BIGINT' THEN json_extract(j, '$.status')::VARCHAR WHEN 'UBIGINT' THEN json_extract(j, '$.status')::VARCHAR
+         WHEN 'DOUBLE' THEN json_extract(j, '$.status')::DOUBLE::VARCHAR END AS status
   FROM js
 ),
 valid AS (SELECT * FROM parsed WHERE deviceId IS NOT NULL AND ts IS NOT NULL),
