@@ -107,14 +107,22 @@ def read_bronze_events(spark: SparkSession, paths: LakePaths, name: str) -> Data
 
 def silver_refresh(spark: SparkSession, paths: LakePaths) -> dict[str, int]:
     """Rebuild the three silver tables from bronze. Positions are required;
-    alerts and combats are skipped when their archive is absent."""
-    tasks = {"silver_positions": lambda: write_silver_positions(read_bronze_positions(spark, paths), paths)}
+    alerts and combats are skipped when their archive is absent.
+
+    Returns the rows observed at each stage: bronze records read, valid
+    positions, curated rows (``silver_*``) and archived rows read
+    (``bronze_alerts``, ``bronze_combats``), so that no archive is scanned
+    again just to be counted."""
+    tasks = {"positions": lambda: stage_counts(read_bronze_positions(spark, paths), paths)}
     for name in ("alerts", "combats"):
         bronze = read_bronze_events(spark, paths, name)
         if bronze is not None:
-            tasks[f"silver_{name}"] = (lambda b, n: lambda: write_silver_events(b, paths, n))(bronze, name)
+            tasks[name] = (lambda b, n: lambda: event_stage_counts(b, paths, n))(bronze, name)
     # The three rebuilds are independent jobs; they run side by side.
-    return run_concurrently(tasks)
+    counts = {}
+    for part in run_concurrently(tasks).values():
+        counts.update(part)
+    return counts
 
 
 def _touched_dates(df: DataFrame) -> list:
