@@ -150,28 +150,6 @@ def approx_daily_active_devices(spark: SparkSession, d: str) -> DataFrame:
     return sketches.approx_daily_active_devices(silver_positions(spark, d))
 
 
-def stage_row_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Rows produced by each stage, as one union of global counts."""
-    env = _envelopes(spark, d)
-    valid = curate.positions_from_envelopes(env)
-    stages = {
-        "envelopes": env,
-        "valid_positions": valid,
-        "silver_positions": curate.curate_positions(valid),
-        "bronze_alerts": _bronze(spark, d, "bronze_alerts"),
-        "silver_alerts": silver_alerts(spark, d),
-        "bronze_combats": _bronze(spark, d, "bronze_combats"),
-        "silver_combats": silver_combats(spark, d),
-        "alerts": _alerts(spark, d),
-        "combat_results": _combat_rows(spark, d),
-    }
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("dataset"), "n_rows") for name, df in stages.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # -- detection and combats --------------------------------------------------
 
 def proximity_alerts(spark: SparkSession, d: str) -> DataFrame:
