@@ -51,7 +51,9 @@ def parse_positions(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
         else F.col(f)
         for f in POSITION_FIELDS
     ]
-    return parsed.select(*keep, *fields)
+    # A second one-row generator keeps the check in one place: filters on the
+    # checked fields stay above it instead of copying the check into them.
+    return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def valid_positions(parsed: DataFrame) -> DataFrame:
