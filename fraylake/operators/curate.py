@@ -78,7 +78,11 @@ def rejected_positions(envelopes: DataFrame) -> DataFrame:
     """Quarantine: the broker records that fail validation, with the reason
     ('unparsed', 'no_device' or 'no_ts'). Together with ``valid_positions`` it
     partitions the records."""
-    bronze = bronze_envelope(envelopes)
+    return rejected_from_bronze(bronze_envelope(envelopes))
+
+
+def rejected_from_bronze(bronze: DataFrame) -> DataFrame:
+    """``rejected_positions`` over bronze rows (text key and value)."""
     parsed = parse_positions(bronze, keep=("partition", "offset", "key", "value", "kafka_ts"))
     return (
         parsed.withColumn("reason", rejection_reason())

@@ -93,3 +93,11 @@ def serving_json_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     build_silver(spark, tables_dir, paths, events=("combats",))
     gold.gold_refresh(spark, paths)
     return gold.read_serving_document(spark, paths)
+
+
+def rejected_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine table written by the curation job, read back."""
+    paths = new_lake(spark)
+    envelopes = read_table(spark, tables_dir, "position_envelopes")
+    silver.write_quarantine(curate.bronze_envelope(envelopes), paths)
+    return silver.read_quarantine(spark, paths)

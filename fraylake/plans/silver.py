@@ -12,6 +12,8 @@ silver columns.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from fraylake.sources import lake
 from fraylake.session import checkpoint_root, materialize, observed, run_concurrently
 from fraylake.sources.lake import LakePaths
 
+log = logging.getLogger(__name__)
+
 POSITION_PARTITIONS = ["date", "faction"]
 EVENT_PARTITIONS = ["date"]
 _PROVENANCE = ["src_partition", "src_offset"]
@@ -64,11 +68,13 @@ def stage_counts(bronze_rows: DataFrame, paths: LakePaths) -> dict[str, int]:
     rows = bronze_rows.observe(seen, F.count(F.lit(1)).alias("n"))
     valid = curate.valid_positions(curate.parse_positions(rows)).observe(passed, F.count(F.lit(1)).alias("n"))
     curated = _write_counted(_silver_with_provenance(valid), paths.silver("positions"), POSITION_PARTITIONS, "silver_positions")
-    return {
+    counts = {
         "envelopes": int(observed(seen, n=0)["n"]),
         "valid_positions": int(observed(passed, n=0)["n"]),
         "silver_positions": curated,
     }
+    log.info("silver positions: %(silver_positions)d curated from %(valid_positions)d valid of %(envelopes)d records", counts)
+    return counts
 
 
 def write_silver_positions(bronze_rows: DataFrame, paths: LakePaths) -> int:
@@ -84,7 +90,9 @@ def event_stage_counts(bronze: DataFrame, paths: LakePaths, name: str) -> dict[s
     seen = Observation(f"bronze_{name}")
     rows = bronze.observe(seen, F.count(F.lit(1)).alias("n"))
     curated = _write_counted(curate.curate_events(rows), paths.silver(name), EVENT_PARTITIONS, f"silver_{name}")
-    return {f"bronze_{name}": int(observed(seen, n=0)["n"]), f"silver_{name}": curated}
+    archived = int(observed(seen, n=0)["n"])
+    log.info("silver %s: %d curated from %d archived rows", name, curated, archived)
+    return {f"bronze_{name}": archived, f"silver_{name}": curated}
 
 
 def write_silver_events(bronze: DataFrame, paths: LakePaths, name: str) -> int:
@@ -222,3 +230,29 @@ def _positions_disk_schema():
     part = [f for f in base.fields if f.name in POSITION_PARTITIONS]
     extra = [T.StructField("src_partition", T.IntegerType()), T.StructField("src_offset", T.LongType())]
     return T.StructType(data + extra + part)
+
+
+def write_quarantine(bronze_rows: DataFrame, paths: LakePaths) -> int:
+    """Write the records that curation drops (no device id or timestamp) with
+    the reason, partitioned by broker date; returns the rows written."""
+    rejected = curate.rejected_from_bronze(bronze_rows).withColumn("ingest_date", F.to_date("kafka_ts"))
+    n = _write_counted(rejected, paths.quarantine("positions"), ["ingest_date"], "quarantine_positions")
+    log.info("quarantine: %d position records rejected", n)
+    return n
+
+
+def read_quarantine(spark: SparkSession, paths: LakePaths) -> DataFrame:
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+            T.StructField("key", T.StringType()),
+            T.StructField("value", T.StringType()),
+            T.StructField("kafka_ts", T.TimestampType()),
+            T.StructField("reason", T.StringType()),
+            T.StructField("ingest_date", T.DateType()),
+        ]
+    )
+    return lake.optional_scan(spark, paths.quarantine("positions"), schema).drop("ingest_date")
