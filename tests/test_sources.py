@@ -191,3 +191,23 @@ def test_live_curation_equals_rebuild(spark, paths):
     assert {r.status for r in lake.read_silver_positions(spark, paths).collect()} == {"ACTIVE"}
     counts = sorted(map(tuple, read_live_counts(spark, paths).collect()), key=str)
     assert counts == sorted(map(tuple, marts.positions_per_faction_day(rebuilt).collect()), key=str)
+
+
+def test_staged_move_keeps_repeats_and_drops_double_commits(spark, db):
+    jdbc.create_operational_table(spark, db, "alerts")
+    row = (1, "a", "b", "X", "Y", 0.0, 0.0, 1.0)
+    rows = spark.createDataFrame([row, row, (2, "a", "b", "X", "Y", 0.0, 0.0, 1.0)], schemas.DETECTED_ALERT)
+    jdbc.stage_and_move(spark, db, rows, "alerts", "alerts_staging_test")
+    assert jdbc.id_bounds(spark, db, "alerts")[2] == 3
+    # A second committed copy of the staged rows, as a speculative task
+    # attempt would leave, changes nothing once moved.
+    with jdbc.Statements(spark, db) as s:
+        s.execute("DELETE FROM alerts")
+    keyed = jdbc.with_row_identity(rows, "alerts")
+    with jdbc.Statements(spark, db) as s:
+        s.execute("DELETE FROM alerts_staging_test")
+    for _ in range(2):
+        keyed.write.format("jdbc").options(**db.options()).option("dbtable", "alerts_staging_test").mode("append").save()
+    with jdbc.Statements(spark, db) as s:
+        s.execute(jdbc.move_statement("alerts", "alerts_staging_test"))
+    assert jdbc.id_bounds(spark, db, "alerts")[2] == 3
