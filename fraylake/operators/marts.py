@@ -160,3 +160,17 @@ def hot_zones_by_day(silver_alerts: DataFrame, cell_deg: float = ZONE_DEGREES) -
         .agg(F.count(F.lit(1)).alias("nb_alerts"), F.countDistinct("device_a", "device_b").alias("nb_pairs"))
         .orderBy(F.col("nb_alerts").desc(), "date", "cell_lat", "cell_lon")
     )
+
+
+def faction_presence_by_zone(silver: DataFrame, cell_deg: float = ZONE_DEGREES) -> DataFrame:
+    """Distinct devices and positions per event date, ``cell_deg`` cell and
+    faction (null is a group), over curated positions with both coordinates:
+    which faction holds which play area. Cells are named as in
+    ``hot_zones_by_day``."""
+    located = silver.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return located.groupBy(
+        "date",
+        F.floor(F.col("latitude") / F.lit(cell_deg)).cast("long").alias("cell_lat"),
+        F.floor(F.col("longitude") / F.lit(cell_deg)).cast("long").alias("cell_lon"),
+        "faction",
+    ).agg(F.count_distinct("deviceId").alias("nb_devices"), F.count(F.lit(1)).alias("nb_positions"))

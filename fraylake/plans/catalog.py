@@ -211,3 +211,8 @@ def device_daily_distance(spark: SparkSession, d: str) -> DataFrame:
 def hot_zones_by_day(spark: SparkSession, d: str) -> DataFrame:
     """Alerts and distinct device pairs per event date and 0.01-degree cell."""
     return marts.hot_zones_by_day(silver_alerts(spark, d))
+
+
+def faction_presence_by_zone(spark: SparkSession, d: str) -> DataFrame:
+    """Devices and positions per event date, 0.01-degree cell and faction."""
+    return marts.faction_presence_by_zone(silver_positions(spark, d))

@@ -400,3 +400,10 @@ SELECT date, CAST(floor(latitude / 0.01) AS BIGINT) AS cell_lat, CAST(floor(long
 FROM silver_alerts GROUP BY 1, 2, 3"""
 
 BY_QUERY["hot_zones_by_day"] = HOT_ZONES_BY_DAY_SQL
+
+FACTION_PRESENCE_BY_ZONE_SQL = f"""WITH {_CURATED_POSITIONS_CTE}
+SELECT date, CAST(floor(latitude / 0.01) AS BIGINT) AS cell_lat, CAST(floor(longitude / 0.01) AS BIGINT) AS cell_lon,
+       faction, count(DISTINCT deviceId) AS nb_devices, count(*) AS nb_positions
+FROM silver WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+BY_QUERY["faction_presence_by_zone"] = FACTION_PRESENCE_BY_ZONE_SQL
