@@ -111,9 +111,12 @@ def test_approximate_counts_within_five_percent(spark, odd_dir):
     approx = {r.hour: r.active_devices for r in sketches.approx_activity_per_hour(silver).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[h] - exact[h]) <= round(0.05 * exact[h]) for h in exact)
-    ex = {(r.date, r.faction): r.nb for r in silver.groupBy("date", "faction").agg({"deviceId": "count"}).withColumnRenamed("count(deviceId)", "nb").collect()}
+    from pyspark.sql import functions as F
+
+    ex = {(r.date, r.faction): r.nb for r in silver.groupBy("date", "faction").agg(F.count_distinct("deviceId").alias("nb")).collect()}
     ap = {(r.date, r.faction): r.active_devices for r in sketches.approx_daily_active_devices(silver).collect()}
-    assert ex.keys() == ap.keys()
+    # Every group here has at most 100 devices, so each count must be exact.
+    assert max(ex.values()) <= 100 and ap == ex
 
 
 def test_sketch_exact_for_small_groups_and_close_for_large(spark):
