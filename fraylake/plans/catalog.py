@@ -56,76 +56,94 @@ def silver_combats(spark: SparkSession, d: str) -> DataFrame:
 # -- curation steps ---------------------------------------------------------
 
 def bronze_envelope(spark: SparkSession, d: str) -> DataFrame:
+    """Broker records as bronze rows: text key and value, broker time and its date."""
     return curate.bronze_envelope(_envelopes(spark, d))
 
 
 def parse_positions(spark: SparkSession, d: str) -> DataFrame:
+    """Every broker record with its six parsed position fields (nulls where nothing parses)."""
     return curate.parse_positions(_envelopes(spark, d))
 
 
 def valid_positions(spark: SparkSession, d: str) -> DataFrame:
+    """Parsed records that carry a device id and a timestamp; repeats kept."""
     return curate.positions_from_envelopes(_envelopes(spark, d))
 
 
 def rejected_positions(spark: SparkSession, d: str) -> DataFrame:
+    """Records curation drops, with the reason: unparsed, no_device or no_ts."""
     return curate.rejected_positions(_envelopes(spark, d))
 
 
 def dedup_positions(spark: SparkSession, d: str) -> DataFrame:
+    """Valid positions, one per (deviceId, ts), the earliest broker record winning."""
     return curate.dedup_positions(valid_positions(spark, d))
 
 
 def dedup_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Live alerts, one per (ts, device_a, device_b), the lowest id winning."""
     return curate.dedup_events(_alerts(spark, d))
 
 
 def dedup_combats(spark: SparkSession, d: str) -> DataFrame:
+    """Live combats, one per (ts, device_a, device_b), the lowest id winning."""
     return curate.dedup_events(_combat_rows(spark, d))
 
 
 def event_time(spark: SparkSession, d: str) -> DataFrame:
+    """Live alerts with their event timestamp and UTC event date."""
     return curate.with_event_time(_alerts(spark, d))
 
 
 def calendar_features(spark: SparkSession, d: str) -> DataFrame:
+    """Curated positions with hour of day, day of week and weekend flag."""
     return curate.with_calendar(silver_positions(spark, d))
 
 
 # -- marts and reports ------------------------------------------------------
 
 def positions_per_faction_day(spark: SparkSession, d: str) -> DataFrame:
+    """Curated positions per event date and faction."""
     return marts.positions_per_faction_day(silver_positions(spark, d))
 
 
 def activity_per_hour(spark: SparkSession, d: str) -> DataFrame:
+    """Exact distinct devices per hour of day, over all dates."""
     return marts.activity_per_hour(silver_positions(spark, d))
 
 
 def volume_by_day_type(spark: SparkSession, d: str) -> DataFrame:
+    """Curated positions on weekdays and on weekends."""
     return marts.volume_by_day_type(silver_positions(spark, d))
 
 
 def faction_ranking(spark: SparkSession, d: str) -> DataFrame:
+    """Wins per faction over curated combats, most wins first."""
     return marts.faction_ranking(silver_combats(spark, d))
 
 
 def combat_history(spark: SparkSession, d: str) -> DataFrame:
+    """Curated combats per event date."""
     return marts.combat_history(silver_combats(spark, d))
 
 
 def faction_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Total positions per faction, most active first."""
     return marts.faction_totals(positions_per_faction_day(spark, d))
 
 
 def alerts_by_day_type(spark: SparkSession, d: str) -> DataFrame:
+    """Curated alerts on weekdays and on weekends."""
     return marts.alerts_by_day_type(silver_alerts(spark, d))
 
 
 def busiest_alert_hours(spark: SparkSession, d: str, k: int = 5) -> DataFrame:
+    """The ``k`` hours of day with most curated alerts."""
     return marts.busiest_alert_hours(silver_alerts(spark, d), k)
 
 
 def top_winning_factions(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
+    """The first ``k`` rows of the win ranking."""
     return marts.top_winning_factions(faction_ranking(spark, d), k)
 
 
@@ -143,16 +161,19 @@ def serving_json(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_activity_per_hour(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate distinct devices per hour of day (mergeable sketches)."""
     return sketches.approx_activity_per_hour(silver_positions(spark, d))
 
 
 def approx_daily_active_devices(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate distinct devices per date and faction, small groups exact."""
     return sketches.approx_daily_active_devices(silver_positions(spark, d))
 
 
 # -- detection and combats --------------------------------------------------
 
 def proximity_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Opposing-faction pairs under 50 m within 15-second batches of event time."""
     return proximity.proximity_alerts(silver_positions(spark, d))
 
 
@@ -164,18 +185,22 @@ def faction_wins_from_positions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def resolve_combats(spark: SparkSession, d: str) -> DataFrame:
+    """Each live alert resolved into a combat by the parity of its timestamp."""
     return combat.resolve_combats(_alerts(spark, d))
 
 
 def unresolved_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Live alerts that no live combat resolves yet."""
     return combat.unresolved_alerts(_alerts(spark, d), _combat_rows(spark, d))
 
 
 def incremental_scan(spark: SparkSession, d: str, last_id: int = 0) -> DataFrame:
+    """Live alerts above a cursor, with the next cursor on each row."""
     return combat.incremental_scan(_alerts(spark, d), last_id)
 
 
 def haversine_distance(spark: SparkSession, d: str) -> DataFrame:
+    """Each curated position's great-circle step from the device's previous one."""
     return steps.device_steps(silver_positions(spark, d))
 
 
@@ -187,12 +212,14 @@ def encode_positions(spark: SparkSession, d: str) -> DataFrame:
 # -- operational health -----------------------------------------------------
 
 def late_positions_by_date(spark: SparkSession, d: str) -> DataFrame:
+    """Per broker date, valid records and how many arrived late or early."""
     bronze = curate.bronze_envelope(_envelopes(spark, d))
     parsed = curate.parse_positions(bronze, keep=("partition", "offset", "kafka_ts"))
     return latency.late_positions_by_date(curate.valid_positions(parsed))
 
 
 def alert_latency_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """Per event date, alert delivery latency against the 15 s requirement."""
     return latency.alert_latency_by_day(_alerts(spark, d), _bronze(spark, d, "bronze_alerts"))
 
 

@@ -17,6 +17,7 @@ from fraylake.sources.tables import read_table
 
 
 def new_lake(spark: SparkSession) -> LakePaths:
+    """A fresh lake root under the session's checkpoint folder."""
     return LakePaths(scratch_folder(use_utc(spark), "lake"))
 
 
@@ -52,6 +53,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver positions written by the curation job, read back."""
     paths = new_lake(spark)
     build_silver(spark, tables_dir, paths, events=())
     return lake.read_silver_positions(spark, paths)
@@ -64,24 +66,28 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver alerts written by the curation job, read back."""
     paths = new_lake(spark)
     build_silver(spark, tables_dir, paths, events=("alerts",))
     return lake.read_silver_events(spark, paths, "alerts")
 
 
 def silver_combats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver combats written by the curation job, read back."""
     paths = new_lake(spark)
     build_silver(spark, tables_dir, paths, events=("combats",))
     return lake.read_silver_events(spark, paths, "combats")
 
 
 def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and total of each gold table written by the gold job."""
     paths = new_lake(spark)
     build_silver(spark, tables_dir, paths, events=("combats",))
     return gold.gold_refresh(spark, paths)
 
 
 def lake_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four report answers over a freshly built lake."""
     paths = new_lake(spark)
     build_silver(spark, tables_dir, paths)
     gold.gold_refresh(spark, paths)
@@ -89,6 +95,7 @@ def lake_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serving_json_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving document written by the gold job, read back."""
     paths = new_lake(spark)
     build_silver(spark, tables_dir, paths, events=("combats",))
     gold.gold_refresh(spark, paths)
