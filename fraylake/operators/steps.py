@@ -66,3 +66,46 @@ def device_daily_distance(silver: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS)
         .groupBy("deviceId", event_date("ts").alias("date"))
         .agg(F.count(F.lit(1)).alias("n_steps"), F.coalesce(F.sum("step_m"), F.lit(0.0)).alias("distance_m"))
     )
+
+
+# A gap longer than this between two positions of a device starts a new session.
+DEFAULT_SESSION_GAP_MS = 5 * 60 * 1000
+
+
+def device_sessions(silver: DataFrame, gap_ms: int = DEFAULT_SESSION_GAP_MS, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Play sessions per device: a device's first position, or one more than
+    ``gap_ms`` after its previous position, starts a session. One row per
+    session: deviceId, session_start and session_end (epoch ms of its first
+    and last positions), n_positions and distance_m (the summed steps inside
+    the session; steps of unknown length add nothing).
+
+    Like ``device_steps``, the work is split per (device, hour bucket): each
+    row finds its session start within its bucket, and rows before the
+    bucket's first start take the last start of the device's earlier buckets
+    from a small per-bucket summary, so a hot device id never lands in one
+    task.
+    """
+    steps = device_steps(silver, bucket_ms).select("deviceId", "ts", "prev_ts", "step_m")
+    rows = silver.select("deviceId", "ts").join(steps, ["deviceId", "ts"], "left")
+    starts = F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > F.lit(int(gap_ms)))
+    rows = rows.select(
+        "deviceId", "ts", "step_m",
+        starts.alias("_starts"),
+        floor_div(F.col("ts"), bucket_ms).alias("bucket"),
+    ).withColumn("_start_ts", F.when(F.col("_starts"), F.col("ts")))
+    upto_here = Window.partitionBy("deviceId", "bucket").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_local_start", F.last("_start_ts", ignorenulls=True).over(upto_here))
+    before = Window.partitionBy("deviceId").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        rows.groupBy("deviceId", "bucket")
+        .agg(F.max("_start_ts").alias("_bucket_start"))
+        .select("deviceId", "bucket", F.last("_bucket_start", ignorenulls=True).over(before).alias("_carry_start"))
+    )
+    located = rows.join(carry, ["deviceId", "bucket"]).withColumn(
+        "session_start", F.coalesce(F.col("_local_start"), F.col("_carry_start"))
+    )
+    return located.groupBy("deviceId", "session_start").agg(
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("n_positions"),
+        F.coalesce(F.sum(F.when(~F.col("_starts"), F.col("step_m"))), F.lit(0.0)).alias("distance_m"),
+    )

@@ -243,3 +243,8 @@ def hot_zones_by_day(spark: SparkSession, d: str) -> DataFrame:
 def faction_presence_by_zone(spark: SparkSession, d: str) -> DataFrame:
     """Devices and positions per event date, 0.01-degree cell and faction."""
     return marts.faction_presence_by_zone(silver_positions(spark, d))
+
+
+def device_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """Play sessions per device (a gap over five minutes starts a new one)."""
+    return steps.device_sessions(silver_positions(spark, d))

@@ -407,3 +407,29 @@ SELECT date, CAST(floor(latitude / 0.01) AS BIGINT) AS cell_lat, CAST(floor(long
 FROM silver WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2, 3, 4"""
 
 BY_QUERY["faction_presence_by_zone"] = FACTION_PRESENCE_BY_ZONE_SQL
+
+# Play sessions: a gap of more than five minutes starts a new session.
+DEVICE_SESSIONS_SQL = f"""WITH {_CURATED_POSITIONS_CTE},
+steps AS (
+  SELECT deviceId, ts, latitude, longitude,
+         lag(ts) OVER w AS prev_ts, lag(latitude) OVER w AS prev_lat, lag(longitude) OVER w AS prev_lon
+  FROM silver WINDOW w AS (PARTITION BY deviceId ORDER BY ts)
+),
+flagged AS (
+  SELECT deviceId, ts, prev_ts IS NULL OR ts - prev_ts > 300000 AS starts,
+         2 * 6371000.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END)) AS step_m
+  FROM (
+    SELECT *, pow(sin(radians(latitude - prev_lat) / 2), 2)
+              + cos(radians(prev_lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - prev_lon) / 2), 2) AS h
+    FROM steps
+  )
+),
+located AS (
+  SELECT *, max(CASE WHEN starts THEN ts END) OVER (PARTITION BY deviceId ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session_start
+  FROM flagged
+)
+SELECT deviceId, session_start, max(ts) AS session_end, count(*) AS n_positions,
+       coalesce(sum(CASE WHEN NOT starts THEN step_m END), 0.0) AS distance_m
+FROM located GROUP BY 1, 2"""
+
+BY_QUERY["device_sessions"] = DEVICE_SESSIONS_SQL

@@ -184,3 +184,16 @@ def test_serving_document_without_combats(spark):
         ).first().document
     )
     assert doc["faction_ranking"] == [] and doc["positions_per_faction"] == [{"faction": 'QUOTE "Q" \\ É', "total_positions": 1}]
+
+
+def test_sessions_do_not_depend_on_buckets(spark, odd_dir):
+    from fraylake.operators.steps import device_sessions
+
+    silver = catalog.silver_positions(spark, odd_dir)
+
+    def rows(df):
+        return sorted((r.deviceId, r.session_start, r.session_end, r.n_positions, round(r.distance_m, 6)) for r in df.collect())
+
+    hourly = rows(device_sessions(silver))
+    assert hourly == rows(device_sessions(silver, bucket_ms=60_000))
+    assert sum(r[3] for r in hourly) == silver.count()
