@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import atexit
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -17,31 +19,35 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (the cluster's shared storage). Only when
-    the session names none, as in local runs, a fresh local folder is created
-    and registered.
+    Read from ``spark.checkpoint.dir`` (the cluster's shared storage). Only a
+    local session, whose driver and tasks share one disk, may leave it unset: a
+    fresh local folder then stands in.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = root.get() if root.isDefined() else None
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="fraylake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        import uuid
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for ``path``, whatever store holds it."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
 
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    local = root[len("file:") :] if root.startswith("file:") else root
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder under the checkpoint root for one run of a job."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    fs, p = file_system(spark, path)
+    fs.mkdirs(p)
+    return path
 
 
 def local_session(app: str = "fraylake", cores: int | str = "*", **conf) -> SparkSession:
@@ -87,12 +93,50 @@ def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
     return {k: f.result() for k, f in futures.items()}
 
 
-def materialize(df, name: str = "stage"):
-    """Cut lineage by writing ``df`` as Parquet to a new folder under the
-    shared checkpoint root and reading it back (with its schema, so an empty
-    result keeps its columns). Unlike an eager ``checkpoint()``, the plan runs
-    once, and readers can still prune columns."""
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, name).rstrip('/')}/data"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+class Intermediates:
+    """Tables that one job stores on the way to its result.
+
+    ``store`` cuts lineage by writing a frame as Parquet under the shared
+    checkpoint root and reading it back (with its schema, so an empty result
+    keeps its columns). Unlike an eager ``checkpoint()``, the plan runs once,
+    and readers can still prune columns. Used as a context manager, it removes
+    its own tables when the job is over; ``keep_until_exit`` leaves them to the
+    end of the Python process, for results that are still to be read.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.made = spark, []
+
+    def folder(self, name: str) -> str:
+        self.made.append(scratch_folder(self.spark, name))
+        return self.made[-1]
+
+    def store(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        path = f"{self.folder(name)}/data"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        while self.made:
+            fs, p = file_system(self.spark, self.made.pop())
+            fs.delete(p, True)
+
+    def keep_until_exit(self) -> "Intermediates":
+        atexit.register(self._remove_if_running)
+        return self
+
+    def _remove_if_running(self) -> None:
+        if not self.spark.sparkContext._jsc or self.spark.sparkContext._jsc.sc().isStopped():
+            return
+        self.remove()
+
+    def __enter__(self) -> "Intermediates":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Store one intermediate table that lasts until the Python process ends."""
+    return Intermediates(df.sparkSession).keep_until_exit().store(df, name)
