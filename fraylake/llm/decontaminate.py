@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraylake.llm.text import let, lower_ascii, split_words, text_digest, whole_text, with_row
+from fraylake.session import Intermediates
 
 #: What separates words: every ASCII character but letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -66,11 +67,13 @@ def _probes(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def leaked_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def leaked_windows(docs: DataFrame, benchmark: DataFrame, tmp: Intermediates) -> DataFrame:
     """Every occurrence of a benchmark window in the documents' texts.
 
     Returns one row per distinct text with a leak, named by its ``digest``: its
-    ``spans`` (start and length in words) and the ``items`` they come from.
+    ``spans`` (start and length in words) and the ``items`` they come from. Both
+    the hits and the result are stored: joined as tables of known size, they are
+    broadcast when small, and large groups of copies can be split when not.
     """
     probes = _probes(benchmark)
     has_short = not probes.where(F.col("len") < WINDOW).isEmpty()
@@ -83,6 +86,7 @@ def leaked_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text = whole_text()
     prints = docs.select(F.xxhash64(text).alias("key"), F.explode(let(words(text), chosen)).alias("fp"))
     hits = prints.join(probes.select("fp").distinct(), "fp").groupBy("key").agg(F.collect_set("fp").alias("fps"))
+    hits = tmp.store(hits, "shared-fingerprints")
 
     # Only texts with a hit are read on: each hit with the words around it.
     texts = docs.select(text.alias("text"), F.xxhash64(text).alias("key")).join(hits, "key")
@@ -110,12 +114,13 @@ def leaked_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("digest", start.alias("start"), "len", F.array_join(F.slice("near", offset + 1, F.col("len")), " ").alias("window"))
     )
     same = extended.join(probes.select("window", "item_id").distinct(), "window")
-    return same.groupBy("digest").agg(
+    leaks = same.groupBy("digest").agg(
         F.collect_set(F.struct("start", "len")).alias("spans"), F.collect_set(F.col("item_id").cast("string")).alias("items")
     )
+    return tmp.store(leaks, "leaked-windows")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, tmp: Intermediates) -> DataFrame:
     """Measure for each document how much of it repeats benchmark items.
 
     Returns one row per input row: doc_id, n_words, n_hit (words inside an
@@ -123,9 +128,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     strings, joined by commas), contaminated. An item of fewer than ten words
     is one window; null and empty texts have no words and match nothing; an
     item without an id marks words but is not listed. Repeated documents get
-    equal results.
+    equal results. ``tmp`` holds tables that the result reads.
     """
-    leaks = leaked_windows(docs, benchmark).select(
+    leaks = leaked_windows(docs, benchmark, tmp).select(
         "digest",
         F.size(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["len"] - 1))))).alias("n_hit"),
         F.sort_array("items").alias("items"),
@@ -143,7 +148,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def clean_documents(docs: DataFrame, benchmark: DataFrame, tmp: Intermediates) -> DataFrame:
     """The documents that repeat no benchmark window, all columns unchanged."""
-    leaks = leaked_windows(docs, benchmark).select("digest")
+    leaks = leaked_windows(docs, benchmark, tmp).select("digest")
     return with_row(docs, digest=text_digest(whole_text())).join(leaks, "digest", "left_anti").select("row.*")

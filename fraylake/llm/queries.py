@@ -17,7 +17,8 @@ from fraylake.sources.tables import read_table
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats benchmark items."""
-    return decontaminate.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return decontaminate.contamination(docs, benchmark, Intermediates(spark).keep_until_exit())
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

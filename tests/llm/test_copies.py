@@ -13,16 +13,9 @@ from pyspark.sql import functions as F
 from fraylake.llm.components import connected_components
 from fraylake.llm.digest_index import DigestIndex
 from fraylake.llm.simhash import near_duplicates, one_per_group
-from fraylake.session import Intermediates
 from samples import documents, odd_texts, prose
 
 
-@pytest.fixture
-def tmp(spark):
-    with Intermediates(spark) as t:
-        yield t
-
-
 def near_texts(rng):
     texts = odd_texts(rng)
     for _ in range(25):

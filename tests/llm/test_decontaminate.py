@@ -32,12 +32,12 @@ def _expected(text, items):
     return len(words), len(hit), len(found - {None}), hashlib.sha256(listed).hexdigest(), bool(hit)
 
 
-def _check(spark, texts, items):
+def _check(spark, tmp, texts, items):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    got = {r.doc_id: tuple(r)[1:] for r in contamination(documents(spark, texts), benchmark).collect()}
+    got = {r.doc_id: tuple(r)[1:] for r in contamination(documents(spark, texts), benchmark, tmp).collect()}
     want = {i: _expected(t, items) for i, t in enumerate(texts)}
     assert got == want
-    kept = clean_documents(documents(spark, texts), benchmark)
+    kept = clean_documents(documents(spark, texts), benchmark, tmp)
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, w in want.items() if not w[4]]
     return want
 
@@ -55,22 +55,22 @@ def _texts(rng, items):
     return texts + texts[-3:]
 
 
-def test_long_items(spark):
+def test_long_items(spark, tmp):
     rng = random.Random(3)
     items = [(i, prose(rng, rng.randrange(10, 60), 90)) for i in range(20)]
     items += [(3, items[0][1]), (21, items[0][1]), (None, items[1][1]), (22, "same " * 30), (23, None), (24, "...")]
-    want = _check(spark, _texts(rng, items) + ["same " * 12, "same " * 9], items)
+    want = _check(spark, tmp, _texts(rng, items) + ["same " * 12, "same " * 9], items)
     assert 10 < sum(w[4] for w in want.values()) < len(want)
 
 
-def test_short_items_match_as_a_whole(spark):
+def test_short_items_match_as_a_whole(spark, tmp):
     rng = random.Random(4)
     items = [(i, prose(rng, 3 + i, 90)) for i in range(10)] + [(10, "w1"), (11, "É x")]
-    want = _check(spark, _texts(rng, items) + ["w1", "w2 w3", "é É x"], items)
+    want = _check(spark, tmp, _texts(rng, items) + ["w1", "w2 w3", "é É x"], items)
     assert any(w[4] for w in want.values())
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, tmp):
     docs, benchmark = documents(spark, ["a b"]), spark.createDataFrame([(1, "a b")], "item_id long, text string")
-    assert contamination(docs.limit(0), benchmark).count() == 0
-    assert [r.contaminated for r in contamination(docs, benchmark.limit(0)).collect()] == [False]
+    assert contamination(docs.limit(0), benchmark, tmp).count() == 0
+    assert [r.contaminated for r in contamination(docs, benchmark.limit(0), tmp).collect()] == [False]
