@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no benchmark passage."""
-    return decontaminate.clean_documents(docs, read_table(spark, folder, "benchmark"))
+    return decontaminate.clean_documents(docs, read_table(spark, folder, "benchmark"), Intermediates(spark).keep_until_exit())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
