@@ -49,29 +49,37 @@ def read_pieces(path: str) -> dict[bytes, float]:
 
 
 def _log_sum(terms: Sequence[float]) -> float:
+    if len(terms) == 1:
+        return terms[0]
     most = max(terms)
     return most + math.log(sum(math.exp(t - most) for t in terms))
 
 
-def _forward(word: bytes, pieces: dict[bytes, float], longest: int) -> list[float]:
+def _arcs(word: bytes, pieces: dict[bytes, float], longest: int) -> list[list[tuple[int, float]]]:
+    """For each end, the starts and scores of the pieces that lead there."""
+    get = pieces.get
+    return [[(i, s) for i in range(max(0, end - longest), end) if (s := get(word[i:end])) is not None] for end in range(1, len(word) + 1)]
+
+
+def _forward(arcs: list[list[tuple[int, float]]]) -> list[float]:
     """Log probability of each prefix, summed over its segmentations."""
     upto = [0.0]
-    for end in range(1, len(word) + 1):
-        found = [(upto[i], pieces.get(word[i:end])) for i in range(max(0, end - longest), end)]
-        upto.append(_log_sum([a + s for a, s in found if s is not None]))
+    for into in arcs:
+        upto.append(_log_sum([upto[i] + s for i, s in into]))
     return upto
 
 
 def _expected(word: bytes, pieces: dict[bytes, float], longest: int) -> Iterator[tuple[bytes, float]]:
     """Expected uses of each piece in the word's segmentations."""
-    before, n = _forward(word, pieces, longest), len(word)
-    after = [0.0] * (n + 1)
-    for start in range(n - 1, -1, -1):
-        found = [(word[start:end], end) for end in range(start + 1, min(n, start + longest) + 1)]
-        terms = [(p, pieces[p] + after[end]) for p, end in found if p in pieces]
-        after[start] = _log_sum([t for _, t in terms])
-        for piece, t in terms:
-            yield piece, math.exp(before[start] + t - before[n])
+    arcs = _arcs(word, pieces, longest)
+    upto = _forward(arcs)
+    # Shares flow back from the whole word to the arcs that lead to each place.
+    share = [0.0] * len(word) + [1.0]
+    for end in range(len(word), 0, -1):
+        for i, s in arcs[end - 1]:
+            part = share[end] * math.exp(upto[i] + s - upto[end])
+            share[i] += part
+            yield word[i:end], part
 
 
 def _word(text: str) -> bytes:
@@ -146,7 +154,7 @@ def score_documents(docs: DataFrame, held_out: Column, tmp: Intermediates, vocab
     def lattice(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, times in batches:
             whole = [math.log((n - DISCOUNT) / (total + 2)) if n else -math.inf for n in times]
-            parts = [free + _forward(_word(t), scores.value, longest)[-1] for t in texts]
+            parts = [free + _forward(_arcs(_word(t), scores.value, longest))[-1] for t in texts]
             yield pd.Series([_log_sum(pair) / math.log(10) for pair in zip(whole, parts)], dtype="float64")
 
     base = lambda n: F.log10((n + 1) / F.lit(float(total + kinds + 1)))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +33,19 @@ KINDS = (*BASE_KINDS, "name")
 # Possessive quantifiers and look-arounds keep the search linear in long texts
 # and find the same leftmost matches as the plain patterns.
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-_IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-_CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])"
+_IP = r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
+_CARD = r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])"
 _PHONE = r"\+[0-9](?:[ ().-]*+[0-9]){9,14}+(?![ ().-]*+[0-9])"
 _IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])){3}$"
 _LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}+)++",
-    "phone": r"(?<![0-9+(.-])(?<![0-9] )\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9]|[ .-][0-9])",
-    "name": r"(?<![\p{L}.])\p{Lu}\p{Ll}{1,20}+\.? \p{Lu}\p{Ll}{1,20}+(?: \p{Lu}\p{Ll}{1,20}+)?+(?!\p{L})",
+    "phone": r"(?=[(0-9])(?<![0-9+(.-])(?<![0-9] )\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9]|[ .-][0-9])",
+    "name": r"\p{Lu}(?<![\p{L}.]\p{Lu})\p{Ll}{1,20}+\.? \p{Lu}\p{Ll}{1,20}+(?: \p{Lu}\p{Ll}{1,20}+)?+(?!\p{L})",
 }
 
+#: Text without any of these has no match, which is cheap to see.
+_NEEDS = {_EMAIL: ["@"], _PHONE: ["+"], _LOOSE["email"]: ["at)", "at]"]}
+
 #: Common given names and titles, and endings of mail domains.
 NAMES = "Mr Mrs Ms Dr Prof Herr Frau Señor Señora Monsieur Madame Anna David Elena Hans James Jean John José Juan Karl Laura Maria Marie Mary Michael Peter Pierre Robert Sarah Thomas"
 DOMAINS = "com org net edu gov info io de fr es uk"
@@ -61,20 +65,24 @@ THRESHOLD = 0.9
 
 def _spans(text: Column, pattern: str) -> Column:
     """Leftmost matches with their place in characters, the 20 characters before and the one after."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
 
     def add(acc, piece):
-        start = acc["at"] + piece["gap"]
+        start = acc["at"] + F.length(piece["gap"])
         end = start + F.length(piece["value"])
-        before = F.substring(text, F.greatest(start - 19, F.lit(1)), F.least(start, F.lit(20)))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), before.alias("before"), F.substring(text, end + 1, F.lit(1)).alias("after"))
+        before, after = F.right(piece["gap"], F.lit(20)), F.left(piece["next"], F.lit(1))
+        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), before.alias("before"), after.alias("after"))
         return F.struct(end.alias("at"), F.concat(acc["found"], F.array(span)).alias("found"))
 
-    pieces = F.zip_with(matches, F.slice(gaps, 1, F.greatest(F.size(matches), F.lit(0))), lambda m, g: F.struct(g.alias("gap"), m.alias("value")))
-    placed = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda acc: acc["found"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(none)
+    def placed(gaps):
+        matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+        pieces = F.transform(matches, lambda m, i: F.struct(F.get(gaps, i).alias("gap"), m.alias("value"), F.get(gaps, i + 1).alias("next")))
+        return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda acc: acc["found"])
+
+    possible = F.regexp_like(text, F.lit(pattern))
+    if pattern in _NEEDS:
+        possible = reduce(Column.__or__, [F.contains(text, F.lit(n)) for n in _NEEDS[pattern]]) & possible
+    return F.when(possible, let(F.split(text, pattern, -1), placed)).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -184,7 +192,7 @@ def find_personal_data(docs: DataFrame, tmp: Intermediates) -> DataFrame:
     always stay; a classified span never overlaps one. Null and empty texts have
     none. Repeated rows get equal results. ``tmp`` holds tables that the result reads.
     """
-    spans = tmp.store(docs.select("doc_id", let(whole_text(), _candidates).alias("spans")), "candidates")
+    spans = tmp.store(docs.select("doc_id", _candidates(whole_text()).alias("spans")), "candidates")
     each = spans.select(F.explode("spans").alias("s")).select("s.*")
     evidence = _train(each.groupBy("kind", "votes", "features").agg(F.count("*").alias("n")).collect())
     known = F.create_map(*[F.lit(x) for pair in evidence.items() for x in pair]) if evidence else F.lit(None).cast("map<string,double>")

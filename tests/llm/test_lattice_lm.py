@@ -38,7 +38,7 @@ def test_forward_sums_all_segmentations_and_expects_their_pieces(vocabulary):
     for word in [b" w123", b" one", b" w10.", b" \xc3\xa9"]:
         ways = [(math.exp(s), p) for s, p in _segmentations(word, pieces)]
         total = sum(p for p, _ in ways)
-        assert math.isclose(math.exp(lattice_lm._forward(word, pieces, 4)[-1]), total)
+        assert math.isclose(math.exp(lattice_lm._forward(lattice_lm._arcs(word, pieces, 4))[-1]), total)
         want = Counter()
         for p, used in ways:
             for piece in used:
