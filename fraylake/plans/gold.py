@@ -73,7 +73,7 @@ def gold_refresh(spark: SparkSession, paths: LakePaths) -> DataFrame:
             col = COUNT_COLUMN[name]
             watched = df.observe(obs, F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("total"))
             # Marts are small (bounded by their group keys): one sorted file each.
-            lake.parquet_overwrite(watched.coalesce(1), paths.gold(name))
+            lake.parquet_overwrite(watched.repartition(1), paths.gold(name))
             m = observed(obs, n_rows=0, total=0)
             return (name, int(m["n_rows"]), int(m["total"]))
 

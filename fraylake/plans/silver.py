@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fraylake import schemas
 from fraylake.operators import curate
 from fraylake.sources import lake
-from fraylake.session import checkpoint_root, materialize, observed, run_concurrently
+from fraylake.session import Intermediates, checkpoint_root, file_system, materialize, observed, run_concurrently
 from fraylake.sources.lake import LakePaths
 
 log = logging.getLogger(__name__)
@@ -154,25 +154,39 @@ def merge_silver_positions(spark: SparkSession, increment_rows: DataFrame, paths
     the stored rows of that date and the new rows are deduplicated together
     (lowest broker (partition, offset) wins) and only those date partitions are
     rewritten. Returns the number of rows written.
+
+    The merged rows are first stored whole in the lake's ``_merging`` folder. If
+    replacing the dates fails half way, the next merge begins by completing it,
+    so no stored position is lost.
     """
-    checkpoint_root(spark)
-    path = paths.silver("positions")
-    valid = curate.valid_positions(curate.parse_positions(increment_rows))
-    fresh = materialize(_silver_with_provenance(valid), "merge-increment")
-    dates = _touched_dates(fresh)
-    if not dates:
-        return (0, dates) if return_dates else 0
-    if lake.exists(spark, path):
-        stored = spark.read.schema(_positions_disk_schema()).parquet(path).where(_date_filter(dates))
-        stored = stored.select(*fresh.columns)
-        combined = fresh.unionByName(stored)
-    else:
+    path, merging = paths.silver("positions"), f"{paths.root}/_merging/positions"
+    _finish_merge(spark, merging, path)
+    with Intermediates(spark) as tmp:
+        valid = curate.valid_positions(curate.parse_positions(increment_rows))
+        fresh = tmp.store(_silver_with_provenance(valid), "merge-increment")
+        dates = _touched_dates(fresh)
+        if not dates:
+            return (0, dates) if return_dates else 0
         combined = fresh
-    merged = materialize(curate.keep_first(combined, ["deviceId", "ts"], _PROVENANCE), "merge-result")
-    n = _replace_dates(merged, path, dates)
+        if lake.exists(spark, path):
+            stored = spark.read.schema(_positions_disk_schema()).parquet(path).where(_date_filter(dates))
+            combined = fresh.unionByName(stored.select(*fresh.columns))
+        curate.keep_first(combined, ["deviceId", "ts"], _PROVENANCE).write.mode("overwrite").parquet(merging)
+    n = _finish_merge(spark, merging, path)
+    fs, folder = file_system(spark, merging)
+    fs.delete(folder, True)
     return (n, dates) if return_dates else n
 
 
+def _finish_merge(spark: SparkSession, merging: str, path: str) -> int:
+    """Put a completely stored merge result in place; repeating it changes nothing."""
+    fs, complete = file_system(spark, f"{merging}/_SUCCESS")
+    if not fs.exists(complete):
+        return 0
+    merged = spark.read.parquet(merging)
+    return _replace_dates(merged, path, _touched_dates(merged))
+
+
 def _date_folder(d) -> str:
     return "date=__HIVE_DEFAULT_PARTITION__" if d is None else f"date={d.isoformat()}"
 

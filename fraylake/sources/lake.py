@@ -144,7 +144,3 @@ def _partitioned_last(schema: T.StructType, partition_cols: list[str]) -> T.Stru
 
 def on_disk_schema(schema: T.StructType, partition_cols: list[str]) -> T.StructType:
     return _partitioned_last(schema, partition_cols)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
