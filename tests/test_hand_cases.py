@@ -153,3 +153,11 @@ def test_incremental_cursor(spark):
     assert [r.id for r in combat.incremental_scan(alerts, 3).collect()] == [4, 5]
     assert {r.next_id for r in combat.incremental_scan(alerts, 3).collect()} == {5}
     assert combat.next_cursor(alerts, 5) == 5 and combat.incremental_scan(alerts, 5).count() == 0
+
+
+def test_floor_division_of_every_long(spark):
+    from fraylake.operators.proximity import floor_div
+
+    values = [-(2**63), 2**63 - 1, -1, 0, 1, -15_000, -15_001, 14_999, 2**53 + 1]
+    rows = spark.createDataFrame([(v,) for v in values], "v long").select("v", floor_div(F.col("v"), 15_000).alias("q")).collect()
+    assert all(r.q == r.v // 15_000 for r in rows) and len(rows) == len(values)
