@@ -19,10 +19,13 @@ from __future__ import annotations
 import base64
 import math
 import os
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,8 @@ FREQUENT = 50_000
 PRIOR = 0.1
 #: Taken from the count of every training word for words not seen.
 DISCOUNT = 0.75
+#: Bytes of words whose segmentations are held at once, which bounds the memory.
+BLOCK = 1 << 18
 
 
 def read_pieces(path: str) -> dict[bytes, float]:
@@ -48,44 +53,96 @@ def read_pieces(path: str) -> dict[bytes, float]:
     return {piece: math.log(w) - total for piece, w in weight.items()}
 
 
-def _log_sum(terms: Sequence[float]) -> float:
-    if len(terms) == 1:
-        return terms[0]
-    most = max(terms)
-    return most + math.log(sum(math.exp(t - most) for t in terms))
-
-
-def _arcs(word: bytes, pieces: dict[bytes, float], longest: int) -> list[list[tuple[int, float]]]:
-    """For each end, the starts and scores of the pieces that lead there."""
-    get = pieces.get
-    return [[(i, s) for i in range(max(0, end - longest), end) if (s := get(word[i:end])) is not None] for end in range(1, len(word) + 1)]
-
-
-def _forward(arcs: list[list[tuple[int, float]]]) -> list[float]:
-    """Log probability of each prefix, summed over its segmentations."""
-    upto = [0.0]
-    for into in arcs:
-        upto.append(_log_sum([upto[i] + s for i, s in into]))
-    return upto
-
+class PieceTree:
+    """The pieces as a prefix tree in flat arrays, followed for many words at once."""
+
+    #: Ends each word; no piece contains it.
+    END = 256
+
+    def __init__(self, pieces: Iterable[bytes]):
+        pieces = list(pieces)
+        nodes = {b"": 0}
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        edges = sorted((self._edge(nodes[p[:-1]], p[-1]), node) for p, node in nodes.items() if p)
+        self.edges, self.below = np.array(edges, dtype=np.int64).T.copy()
+        self.piece = np.full(len(nodes), -1)
+        self.piece[[nodes[p] for p in pieces]] = np.arange(len(pieces))
+
+    def _edge(self, node, byte):
+        return node * (self.END + 1) + byte
+
+    def matches(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and number of every piece in ``text``."""
+        start, node = np.arange(len(text)), np.zeros(len(text), dtype=np.int64)
+        found, length = [], 0
+        while len(start):
+            edge = self._edge(node, text[start + length])
+            at = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+            on = self.edges[at] == edge
+            start, node, length = start[on], self.below[at[on]], length + 1
+            whole = self.piece[node] >= 0
+            found.append((start[whole], start[whole] + length, self.piece[node[whole]]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+class Lattice:
+    """All segmentations of some words into pieces with the given scores.
+
+    The places of all words lie in one array. Each step of a recursion handles
+    the pieces that start at the same place of their words, for all words together.
+    """
 
-def _expected(word: bytes, pieces: dict[bytes, float], longest: int) -> Iterator[tuple[bytes, float]]:
-    """Expected uses of each piece in the word's segmentations."""
-    arcs = _arcs(word, pieces, longest)
-    upto = _forward(arcs)
-    # Shares flow back from the whole word to the arcs that lead to each place.
-    share = [0.0] * len(word) + [1.0]
-    for end in range(len(word), 0, -1):
-        for i, s in arcs[end - 1]:
-            part = share[end] * math.exp(upto[i] + s - upto[end])
-            share[i] += part
-            yield word[i:end], part
+    def __init__(self, words: Sequence[bytes], tree: PieceTree, scores: np.ndarray):
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        self.last = np.cumsum(sizes + 1) - 1
+        first = self.last - sizes
+        text = np.frombuffer(b"".join(w + b"\0" for w in words), np.uint8).astype(np.int64)
+        text[self.last] = tree.END
+        start, end, piece = tree.matches(text)
+        place = start - np.repeat(first, sizes + 1)[start]
+        order = np.argsort(place, kind="stable")
+        self.start, self.end, self.piece = start[order], end[order], piece[order]
+        self.score = scores[self.piece]
+        cuts = np.searchsorted(place[order], np.arange(sizes.max() + 1)).tolist()
+        self.steps = [slice(*cut) for cut in pairwise(cuts)]
+        self.upto = np.full(len(text), -np.inf)
+        self.upto[first] = 0
+        for step in self.steps:
+            to = self.end[step]
+            self.upto[to] = np.logaddexp(self.upto[to], self.upto[self.start[step]] + self.score[step])
+
+    def log_probability(self) -> np.ndarray:
+        """Of each word, summed over its segmentations."""
+        return self.upto[self.last]
+
+    def expected(self, times: np.ndarray, n_pieces: int) -> np.ndarray:
+        """Expected uses of each piece when the words occur so many times."""
+        # Shares flow back from the end of a word over the pieces that lead there.
+        share = np.zeros(len(self.upto))
+        share[self.last] = times
+        uses = np.exp(self.upto[self.start] + self.score - self.upto[self.end])
+        for step in reversed(self.steps):
+            uses[step] *= share[self.end[step]]
+            np.add.at(share, self.start[step], uses[step])
+        return np.bincount(self.piece, uses, n_pieces)
 
 
 def _word(text: str) -> bytes:
     return b" " + text.encode("utf-8", "surrogatepass")
 
 
+def _lattices(texts: Iterable[str], numbers: np.ndarray, tree: PieceTree, scores: np.ndarray) -> Iterator[tuple[Lattice, np.ndarray]]:
+    """Lattices of consecutive words, about BLOCK bytes each, with the words' numbers."""
+    words = list(map(_word, texts))
+    block = np.cumsum([len(w) for w in words]) // BLOCK
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(words)]
+    for lo, hi in pairwise(cuts):
+        if lo < hi:
+            yield Lattice(words[lo:hi], tree, scores), numbers[lo:hi]
+
+
 def _counted(docs: DataFrame, held_out: Column) -> DataFrame:
     """Each document's distinct words with their counts, under a row number of its own."""
 
@@ -100,24 +157,26 @@ def _counted(docs: DataFrame, held_out: Column) -> DataFrame:
     )
 
 
-def _fit_pieces(words: DataFrame, pieces: dict[bytes, float], rounds: int) -> dict[bytes, float]:
+def _fit_pieces(words: DataFrame, tree: Broadcast, scores: np.ndarray, rounds: int) -> np.ndarray:
     """Piece scores fitted to the training words (word, n)."""
     for _ in range(rounds):
-        longest, scores = max(map(len, pieces)), words.sparkSession.sparkContext.broadcast(pieces)
+        known = words.sparkSession.sparkContext.broadcast(scores)
 
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            uses = defaultdict(float)
+            uses = np.zeros(len(known.value))
             for batch in batches:
-                for text, n in zip(batch.word, batch.n):
-                    for piece, share in _expected(_word(text), scores.value, longest):
-                        uses[piece] += n * share
-            yield pd.DataFrame({"piece": list(uses), "uses": list(uses.values())})
+                for lattice, times in _lattices(batch.word, batch.n.to_numpy(), tree.value, known.value):
+                    uses += lattice.expected(times, len(uses))
+            used = np.flatnonzero(uses)
+            yield pd.DataFrame({"piece": used, "uses": uses[used]})
 
         # One row per piece of the vocabulary at most.
-        uses = {bytes(r.piece): r.uses for r in words.mapInPandas(expect, "piece binary, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).collect()}
-        total = math.log(sum(uses.values()) + PRIOR * len(pieces))
-        pieces = {p: math.log(uses.get(p, 0) + PRIOR) - total for p in pieces}
-    return pieces
+        found = words.mapInPandas(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).collect()
+        uses = np.full(len(scores), PRIOR)
+        for r in found:
+            uses[r.piece] += r.uses
+        scores = np.log(uses / uses.sum())
+    return scores
 
 
 def score_documents(docs: DataFrame, held_out: Column, tmp: Intermediates, vocabulary: str | None = None, rounds: int = ROUNDS) -> DataFrame:
@@ -143,8 +202,9 @@ def score_documents(docs: DataFrame, held_out: Column, tmp: Intermediates, vocab
     n_words, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = n_words + n_documents
     kinds = distinct + (n_documents > 0)
-    pieces = _fit_pieces(words.where("n > 0"), pieces, rounds)
-    longest, scores = max(map(len, pieces)), docs.sparkSession.sparkContext.broadcast(pieces)
+    tree = docs.sparkSession.sparkContext.broadcast(PieceTree(pieces))
+    fitted = _fit_pieces(words.where("n > 0"), tree, np.array(list(pieces.values())), rounds)
+    scores = docs.sparkSession.sparkContext.broadcast(fitted)
 
     # One more end and one more unseen word than in training keep every probability above 0.
     free = math.log((DISCOUNT * distinct + 1) / (total + 2))
@@ -153,9 +213,10 @@ def score_documents(docs: DataFrame, held_out: Column, tmp: Intermediates, vocab
     @F.pandas_udf("double")
     def lattice(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, times in batches:
-            whole = [math.log((n - DISCOUNT) / (total + 2)) if n else -math.inf for n in times]
-            parts = [free + _forward(_arcs(_word(t), scores.value, longest))[-1] for t in texts]
-            yield pd.Series([_log_sum(pair) / math.log(10) for pair in zip(whole, parts)], dtype="float64")
+            n = times.to_numpy()
+            whole = np.log((n - DISCOUNT) / (total + 2), where=n > 0, out=np.full(len(n), -np.inf))
+            sums = [np.logaddexp(w, free + lattice.log_probability()) for lattice, w in _lattices(texts, whole, tree.value, scores.value)]
+            yield pd.Series(np.concatenate([np.empty(0), *sums]) / math.log(10))
 
     base = lambda n: F.log10((n + 1) / F.lit(float(total + kinds + 1)))
     scored = tmp.store(words.select("word", (F.col("n") > 0).alias("known"), base(F.col("n")).alias("base"), lattice("word", "n").alias("lattice"), "n"), "word-scores")

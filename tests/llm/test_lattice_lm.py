@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,18 +36,18 @@ def _segmentations(word, pieces):
 def test_forward_sums_all_segmentations_and_expects_their_pieces(vocabulary):
     pieces = lattice_lm.read_pieces(vocabulary)
     assert b"  " not in pieces and b"a b" not in pieces and math.isclose(sum(map(math.exp, pieces.values())), 1)
-    for word in [b" w123", b" one", b" w10.", b" \xc3\xa9"]:
+    words, times = [b" w123", b" one", b" w10.", b" \xc3\xa9", b" one"], [1, 2, 3, 4, 5]
+    lattice = lattice_lm.Lattice(words, lattice_lm.PieceTree(pieces), np.array(list(pieces.values())))
+    want = Counter()
+    for word, n, got in zip(words, times, lattice.log_probability()):
         ways = [(math.exp(s), p) for s, p in _segmentations(word, pieces)]
         total = sum(p for p, _ in ways)
-        assert math.isclose(math.exp(lattice_lm._forward(lattice_lm._arcs(word, pieces, 4))[-1]), total)
-        want = Counter()
+        assert math.isclose(math.exp(got), total)
         for p, used in ways:
             for piece in used:
-                want[piece] += p / total
-        got = Counter()
-        for piece, share in lattice_lm._expected(word, pieces, 4):
-            got[piece] += share
-        assert all(math.isclose(got[p], want[p], abs_tol=1e-12) for p in got | want)
+                want[piece] += n * p / total
+    got = dict(zip(pieces, lattice.expected(np.array(times), len(pieces))))
+    assert all(math.isclose(got[p], want[p], abs_tol=1e-12) for p in pieces)
 
 
 def test_scores_and_counts(spark, tmp, vocabulary, monkeypatch):
