@@ -2,24 +2,31 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraylake.schemas import POSITION_MESSAGE
 
 # Parsing options. Non-numeric numbers are off so that the text "NaN" in a
 # coordinate is a wrong type (null) rather than a NaN coordinate.
-PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def parse_message(value="value") -> Column:
-    """Struct of the six position fields parsed from a JSON message.
+    """The six position fields of every JSON object in a message, as an array of
+    structs; ``only_message`` picks the one that counts.
 
-    Names are case-sensitive and other fields are ignored. A field of the wrong
+    The text is read as the inside of a JSON array, so that text after the object,
+    or a second object, is noticed. Names are case-sensitive and other fields are ignored. A field of the wrong
     JSON type is null, except that a number in a text field becomes its text.
-    Text that is not a JSON object (junk, truncated, empty, null) gives a struct
-    of six nulls.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, POSITION_MESSAGE, PARSE_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(POSITION_MESSAGE), PARSE_OPTIONS)
+
+
+def only_message(parsed: Column) -> Column:
+    """The position of a parsed message; null if the text was not exactly one
+    JSON object (junk, truncated, empty, null, several objects)."""
+    return F.get(parsed, F.when(F.size(parsed) == 1, 0))
 
 
 # Text fields of a message. Spark's JSON reader returns the JSON text of a

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraylake.functions.messages import TEXT_FIELDS, parse_message, wrong_type_text
+from fraylake.functions.messages import TEXT_FIELDS, only_message, parse_message, wrong_type_text
 from fraylake.functions.timecols import day_of_week, event_date, event_time, hour_of_day
 from fraylake.schemas import POSITION_MESSAGE, columns
 
@@ -40,15 +40,16 @@ def parse_positions(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     value = F.col("value")
     if dict(records.dtypes).get("value") == "binary":
         value = value.cast("string")
-    # The parsed struct is produced by a generator (one row in, one row out):
+    # The parsed message is produced by a generator (one row in, one row out):
     # later filters on its fields then stay above it instead of being pushed
     # down as copies of the parse, so each message is parsed exactly once.
     text = records.select(*keep, value.alias("_text"))
-    parsed = text.select(*keep, "_text", F.inline(F.array(parse_message(F.col("_text")))))
+    parsed = text.select(*keep, "_text", F.explode(F.array(parse_message(F.col("_text")))).alias("_parsed"))
+    field = only_message(F.col("_parsed")).getField
     fields = [
-        F.when(wrong_type_text(F.col("_text"), f, F.col(f)), F.lit(None).cast("string")).otherwise(F.col(f)).alias(f)
+        F.when(wrong_type_text(F.col("_text"), f, field(f)), F.lit(None).cast("string")).otherwise(field(f)).alias(f)
         if f in TEXT_FIELDS
-        else F.col(f)
+        else field(f).alias(f)
         for f in POSITION_FIELDS
     ]
     # A second one-row generator keeps the check in one place: filters on the

@@ -112,6 +112,13 @@ MESSAGES = [
     ('{"ts":1,"deviceId":"a","faction":"ÉCLAT ","status":"ACTIVE"}', (1, "a", None, None, "ÉCLAT ", "ACTIVE")),
     ('{"ts":1,"deviceId":true,"faction":{"x":1},"status":[1]}', (1, None, None, None, None, None)),
     ('{"ts":1,"deviceId":"true","faction":"{x","status":"[y"}', (1, "true", None, None, "{x", "[y")),
+    ('{"ts":1,"deviceId":"a"} trailing', (None,) * 6),
+    ('{"ts":1,"deviceId":"a"}{"ts":2}', (None,) * 6),
+    ('{"ts":1,"deviceId":"a"},{"ts":2}', (None,) * 6),
+    ('{"ts":1,"deviceId":"a"},', (None,) * 6),
+    ("{'ts':1,'deviceId':'a'}", (None,) * 6),
+    ("7", (None,) * 6),
+    (' {"ts":-9223372036854775808,"deviceId":"a]"}\n', (-(2**63), "a]", None, None, None, None)),
 ]
 
 
@@ -120,7 +127,7 @@ def test_parsing(spark):
     got = {r.offset: tuple(r[f.name] for f in POSITION_MESSAGE.fields) for r in curate.parse_positions(df).collect()}
     assert got == {i: want for i, (_, want) in enumerate(MESSAGES)}
     valid = {r.offset for r in curate.valid_positions(curate.parse_positions(df)).collect()}
-    assert valid == {0, 5, 7, 8, 11, 12, 14}
+    assert valid == {0, 5, 7, 8, 11, 12, 14, 21}
 
 
 def test_rejection_reasons(spark):
