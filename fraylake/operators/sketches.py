@@ -40,8 +40,6 @@ def approx_activity_per_hour(silver: DataFrame, lg_k: int = DEFAULT_LG_K) -> Dat
 # exactly. A group of 100 devices or fewer always estimates below it: the
 # relative error at lg_k 14 is under 1%, and hash collisions only lower it.
 EXACT_BELOW = 128
-# Largest number of small groups whose keys are broadcast to the semi-join.
-MAX_BROADCAST_GROUPS = 1_000_000
 
 
 def approx_daily_active_devices(silver: DataFrame, lg_k: int = DEFAULT_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
@@ -50,8 +48,7 @@ def approx_daily_active_devices(silver: DataFrame, lg_k: int = DEFAULT_LG_K, exa
 
     Every group gets an HLL estimate. Groups estimated at ``exact_below``
     devices or fewer are then counted exactly over their own rows only (a
-    semi-join on the small-group keys, broadcast when their number is checked
-    to be at most ``MAX_BROADCAST_GROUPS``), so the distinct-pair shuffle stays
+    semi-join on the small-group keys), so the distinct-pair shuffle stays
     bounded by ``exact_below`` pairs per small group while large groups never
     pay for it.
     """
@@ -61,8 +58,6 @@ def approx_daily_active_devices(silver: DataFrame, lg_k: int = DEFAULT_LG_K, exa
     small = estimated.where(F.col("estimate") <= F.lit(int(exact_below))).select(
         F.col("date").alias("_date"), F.col("faction").alias("_faction")
     )
-    if small.count() <= MAX_BROADCAST_GROUPS:
-        small = F.broadcast(small)
     same_group = F.col("date").eqNullSafe(F.col("_date")) & F.col("faction").eqNullSafe(F.col("_faction"))
     exact = (
         silver.select(*keys, "deviceId")
