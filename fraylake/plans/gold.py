@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraylake import schemas
 from fraylake.operators import marts
-from fraylake.session import checkpoint_root, materialize, observed, run_concurrently
+from fraylake.session import checkpoint_root, in_utc, materialize, observed, run_concurrently
 from fraylake.sources import lake
 from fraylake.sources.lake import LakePaths
 
@@ -56,6 +56,7 @@ def read_gold(spark: SparkSession, paths: LakePaths, name: str) -> DataFrame:
     return lake.optional_scan(spark, paths.gold(name), schemas.GOLD_TABLES[name])
 
 
+@in_utc
 def gold_refresh(spark: SparkSession, paths: LakePaths) -> DataFrame:
     """Overwrite each gold table and the serving document. Silver positions
     are required; without silver combats both combat marts are empty.

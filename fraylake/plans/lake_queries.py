@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraylake.operators import curate
-from fraylake.plans import gold, reports, silver
+from fraylake.operators import curate, marts
+from fraylake.plans import catalog, gold, reports, silver
 from fraylake.session import run_concurrently, scratch_folder, use_utc
-from fraylake.sources import lake
+from fraylake.sources import lake, stream
 from fraylake.sources.lake import LakePaths
 from fraylake.sources.tables import read_table
 
@@ -94,6 +94,28 @@ def lake_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.lake_reports(spark, paths)
 
 
+def serving_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard document, written as one text file and read back."""
+    paths = new_lake(spark)
+    lake.write_text_document(catalog.serving_json(spark, tables_dir), paths.serving_document)
+    return gold.read_serving_document(spark, paths)
+
+
+def top_winning_factions(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The first ``k`` rows of the win ranking, stored as a gold table and sorted
+    again after reading."""
+    paths = new_lake(spark)
+    lake.parquet_overwrite(catalog.faction_ranking(spark, tables_dir), paths.gold("faction_ranking"))
+    return marts.top_winning_factions(gold.read_gold(spark, paths, "faction_ranking"), k)
+
+
+def encode_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated positions published as keyed JSON messages to files, read back."""
+    path = f"{new_lake(spark).root}/messages"
+    stream.publish_positions(catalog.encode_positions(spark, tables_dir), "parquet", path)
+    return spark.read.schema("key string, value string").parquet(path)
+
+
 def serving_json_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving document written by the gold job, read back."""
     paths = new_lake(spark)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fraylake import schemas
 from fraylake.operators import curate
 from fraylake.sources import lake
-from fraylake.session import Intermediates, checkpoint_root, file_system, materialize, observed, run_concurrently
+from fraylake.session import Intermediates, checkpoint_root, file_system, in_utc, materialize, observed, run_concurrently
 from fraylake.sources.lake import LakePaths
 
 log = logging.getLogger(__name__)
@@ -58,6 +58,7 @@ def _write_counted(df: DataFrame, path: str, partition_by: list[str], name: str,
     return int(observed(obs, n_rows=0)["n_rows"])
 
 
+@in_utc
 def stage_counts(bronze_rows: DataFrame, paths: LakePaths) -> dict[str, int]:
     """Full rebuild of silver positions that also reports the rows seen at
     each stage (records read, valid records, curated rows), all observed in
@@ -84,6 +85,7 @@ def write_silver_positions(bronze_rows: DataFrame, paths: LakePaths) -> int:
     return stage_counts(bronze_rows, paths)["silver_positions"]
 
 
+@in_utc
 def event_stage_counts(bronze: DataFrame, paths: LakePaths, name: str) -> dict[str, int]:
     """Full rebuild of silver alerts or combats, reporting the archived rows
     read and the curated rows written, observed in the write job."""
@@ -113,6 +115,7 @@ def read_bronze_events(spark: SparkSession, paths: LakePaths, name: str) -> Data
     return lake.avro_scan(spark, path, schema)
 
 
+@in_utc
 def silver_refresh(spark: SparkSession, paths: LakePaths) -> dict[str, int]:
     """Rebuild the three silver tables from bronze. Positions are required;
     alerts and combats are skipped when their archive is absent.
@@ -147,6 +150,7 @@ def _date_filter(dates: list) -> F.Column:
     return cond
 
 
+@in_utc
 def merge_silver_positions(spark: SparkSession, increment_rows: DataFrame, paths: LakePaths, return_dates: bool = False):
     """Merge one increment of bronze rows into silver positions.
 
@@ -216,6 +220,7 @@ def _replace_dates(merged: DataFrame, path: str, dates: list) -> int:
     return sum(run_concurrently({_date_folder(d): replace(d) for d in dates}).values())
 
 
+@in_utc
 def merge_silver_events(spark: SparkSession, snapshot: DataFrame, paths: LakePaths, name: str) -> int:
     """Upsert an archived alert or combat snapshot into silver on (ts,
     device_a, device_b), the lowest id winning; only touched dates are
@@ -246,6 +251,7 @@ def _positions_disk_schema():
     return T.StructType(data + extra + part)
 
 
+@in_utc
 def write_quarantine(bronze_rows: DataFrame, paths: LakePaths) -> int:
     """Write the records that curation drops (no device id or timestamp) with
     the reason, partitioned by broker date; returns the rows written."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import functools
 import re
 import tempfile
 import uuid
@@ -16,6 +17,23 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def in_utc(job):
+    """Run a job with UTC dates and hours, whatever zone its session has, and give
+    the session its zone back. The job's first argument is a session or a DataFrame."""
+
+    @functools.wraps(job)
+    def run(first, *args, **kwargs):
+        conf = (first if isinstance(first, SparkSession) else first.sparkSession).conf
+        zone = conf.get("spark.sql.session.timeZone")
+        conf.set("spark.sql.session.timeZone", "UTC")
+        try:
+            return job(first, *args, **kwargs)
+        finally:
+            conf.set("spark.sql.session.timeZone", zone)
+
+    return run
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fraylake.operators.curate import bronze_envelope
+from fraylake.session import in_utc
 from fraylake.sources.lake import AVRO
 
 
+@in_utc
 def start_bronze_capture(
     envelopes: DataFrame,
     bronze_path: str,

@@ -9,7 +9,7 @@ from helpers import bag, duck_for
 from fraylake.plans import catalog, lake_queries, reference_sql
 
 CATALOG_QUERIES = [n for n in reference_sql.BY_QUERY if hasattr(catalog, n)]
-LAKE_QUERIES = ["silver_positions", "parquet_scan", "silver_alerts", "silver_combats", "gold_refresh", "lake_reports", "stage_row_counts", "rejected_positions"]
+LAKE_QUERIES = ["silver_positions", "parquet_scan", "silver_alerts", "silver_combats", "gold_refresh", "lake_reports", "stage_row_counts", "rejected_positions", "top_winning_factions"]
 
 
 def _compare(spark, folder, fn, sql, digits=4):
