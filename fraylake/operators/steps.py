@@ -19,11 +19,11 @@ from fraylake.operators.proximity import floor_div
 DEFAULT_BUCKET_MS = 3_600_000
 
 
-def device_steps(silver: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """One row per curated position that has an earlier position of the same
-    device: deviceId, ts, prev_ts (the largest earlier ts) and step_m, the
-    haversine distance in metres from the previous point. step_m is null when
-    a coordinate is null or not finite."""
+def with_previous(silver: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Every curated position with the device's previous one: deviceId, ts,
+    prev_ts (the largest earlier ts, null for a device's first position) and
+    step_m, the haversine distance in metres from the previous point. step_m is
+    null when a coordinate is null or not finite."""
     rows = silver.select(
         "deviceId", "ts", "latitude", "longitude",
         floor_div(F.col("ts"), bucket_ms).alias("bucket"),
@@ -44,7 +44,7 @@ def device_steps(silver: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataF
     merged = rows.withColumn("_carry", F.lit(False)).unionByName(carry)
     w = Window.partitionBy("deviceId", "bucket").orderBy("ts", F.col("_carry").desc())
     prev = F.lag(F.struct("ts", "latitude", "longitude")).over(w)
-    stepped = merged.select("*", prev.alias("_prev")).where(~F.col("_carry") & F.col("_prev").isNotNull())
+    stepped = merged.select("*", prev.alias("_prev")).where(~F.col("_carry"))
     ok = is_finite("latitude") & is_finite("longitude") & is_finite("_prev.latitude") & is_finite("_prev.longitude")
     return stepped.select(
         "deviceId",
@@ -54,6 +54,11 @@ def device_steps(silver: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataF
     )
 
 
+def device_steps(silver: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """``with_previous`` for the positions that have an earlier one."""
+    return with_previous(silver, bucket_ms).where(F.col("prev_ts").isNotNull())
+
+
 def device_daily_distance(silver: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Distance travelled per device and event date: the number of steps and
     the sum of their great-circle lengths (steps with an unknown length count
@@ -85,8 +90,7 @@ def device_sessions(silver: DataFrame, gap_ms: int = DEFAULT_SESSION_GAP_MS, buc
     from a small per-bucket summary, so a hot device id never lands in one
     task.
     """
-    steps = device_steps(silver, bucket_ms).select("deviceId", "ts", "prev_ts", "step_m")
-    rows = silver.select("deviceId", "ts").join(steps, ["deviceId", "ts"], "left")
+    rows = with_previous(silver, bucket_ms)
     starts = F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > F.lit(int(gap_ms)))
     rows = rows.select(
         "deviceId", "ts", "step_m",

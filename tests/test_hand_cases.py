@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from fraylake.operators import combat, curate, marts, proximity
+from fraylake.operators import combat, curate, marts, proximity, steps
 from fraylake.schemas import POSITION_MESSAGE
 
 T = 1704497400000  # Friday 2024-01-05 23:30 UTC
@@ -168,3 +168,17 @@ def test_floor_division_of_every_long(spark):
     values = [-(2**63), 2**63 - 1, -1, 0, 1, -15_000, -15_001, 14_999, 2**53 + 1]
     rows = spark.createDataFrame([(v,) for v in values], "v long").select("v", floor_div(F.col("v"), 15_000).alias("q")).collect()
     assert all(r.q == r.v // 15_000 for r in rows) and len(rows) == len(values)
+
+
+def test_sessions_end_after_more_than_five_minutes(spark):
+    gap = 5 * 60_000
+    at = [0, gap, 2 * gap + 1, 2 * gap + 2, 3_600_000 + 2 * gap]
+    rows = [("dev-a", T + t, 0.0, 0.0004 * i) for i, t in enumerate(at)] + [("dev-b", T, None, 0.0)]
+    df = spark.createDataFrame(rows, "deviceId string, ts long, latitude double, longitude double")
+    got = sorted((r.deviceId, r.session_start - T, r.session_end - T, r.n_positions, round(r.distance_m, 3)) for r in steps.device_sessions(df).collect())
+    assert got == [
+        ("dev-a", 0, gap, 2, 44.478),
+        ("dev-a", 2 * gap + 1, 2 * gap + 2, 2, 44.478),
+        ("dev-a", 3_600_000 + 2 * gap, 3_600_000 + 2 * gap, 1, 0.0),
+        ("dev-b", 0, 0, 1, 0.0),
+    ]
