@@ -42,6 +42,8 @@ PRIOR = 0.1
 DISCOUNT = 0.75
 #: Bytes of words whose segmentations are held at once, which bounds the memory.
 BLOCK = 1 << 18
+#: Texts whose words are counted at once, far fewer than Spark passes in a batch.
+TEXTS = 256
 
 
 def read_pieces(path: str) -> dict[bytes, float]:
@@ -149,8 +151,9 @@ def _counted(docs: DataFrame, held_out: Column) -> DataFrame:
     @F.pandas_udf("words array<string>, times array<int>")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = [Counter((t or "").encode("utf-8", "surrogatepass").lower().split()) for t in texts]
-            yield pd.DataFrame({"words": [[w.decode("utf-8", "replace") for w in c] for c in found], "times": [list(c.values()) for c in found]})
+            for i in range(0, len(texts), TEXTS):
+                found = [Counter((t or "").encode("utf-8", "surrogatepass").lower().split()) for t in texts.iloc[i : i + TEXTS]]
+                yield pd.DataFrame({"words": [[w.decode("utf-8", "replace") for w in c] for c in found], "times": [list(c.values()) for c in found]})
 
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), count("text").alias("c")).select(
         "row", "doc_id", "held_out", "c.words", "c.times"

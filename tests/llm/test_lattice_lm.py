@@ -52,6 +52,7 @@ def test_forward_sums_all_segmentations_and_expects_their_pieces(vocabulary):
 
 def test_scores_and_counts(spark, tmp, vocabulary, monkeypatch):
     monkeypatch.setattr(lattice_lm, "FREQUENT", 20)
+    monkeypatch.setattr(lattice_lm, "TEXTS", 7)
     rng = random.Random(11)
     texts = odd_texts(rng) + [prose(rng, 50) for _ in range(80)] + ["unseen w1 w1"]
     tokens = ["".join(c.lower() if c.isascii() else c for c in t or "").encode().split() + [None] for t in texts]
