@@ -1,68 +1,114 @@
 """Find license notices in texts, also when they are reworded or broken up.
 
-Of the word trigrams in every stretch of four words of a license template, the one
-with the smallest hash goes into an inverted index. A text that contains an indexed
-trigram is a candidate for its templates at the place where the trigram would put
-them. There the template is aligned with the text, within a band around that
-diagonal, and the share of template words found in order is reported.
+A notice is found where enough words of its template stand in order. Words that
+tell licenses apart (names, versions, terms like NonCommercial) must all be there,
+with no other such word among them. So the first of them leads to every place of
+a template. A template without them may lack some words, but not all of any set
+that is larger than what may lack: the rarest words of that number lead to its
+places. From there the template is aligned with the text in both directions.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM, SPAN = 3, 2
-#: Words that the text may insert or leave out on the way through a template.
+from fraylake.llm.license_texts import TEMPLATES
+
+#: Words that the text may insert or leave out on the way through a template, at least.
 BAND = 12
 #: Share of a template that must be found.
 COVERAGE = 0.8
 
-#: Notices by which works name their license.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "Unlicense": "This is free and unencumbered software released into the public domain",
-}
-
-_WORD = re.compile(r"[^\W_]+")
-
-
-def _winnowed(words: list[str]) -> dict[int, str]:
-    """Place and text of the chosen trigrams of a template."""
-    grams = [" ".join(words[i : i + GRAM]) for i in range(max(1, len(words) - GRAM + 1))]
-    hashed = [(xxhash.xxh64_intdigest(g), i) for i, g in enumerate(grams)]
-    return {i: grams[i] for start in range(max(1, len(grams) - SPAN + 1)) for _, i in [min(hashed[start : start + SPAN])]}
-
-
-def _align(template: list[str], words: list[str], start: int) -> tuple[int, int, int]:
-    """Most template words found in order near ``start``: their number, the first and the last place."""
-    best = {0: (0, 0, -1)}  # by offset from the diagonal: matched, -first place, last place
-    for i, word in enumerate(template):
-        row: dict[int, tuple[int, int, int]] = {}
-        for shift in range(-BAND, BAND + 1):
-            at = start + i + shift
-            options = [best[k] for k in (shift, shift + 1) if k in best] + ([row[shift - 1]] if shift - 1 in row else []) or [(0, 0, -1)]
-            if 0 <= at < len(words) and words[at] == word:
-                n, first, last = best.get(shift, (0, 0, -1))
-                options.append((n + 1, first if n else -at, at))
-            row[shift] = max(options)
-        best = row
-    n, first, last = max(best.values())
-    return n, -first, last
+#: Words that tell licenses apart, beside versions.
+TELLING = frozenset(
+    "affero agpl apache artistic boost bsd cc cc0 creative eclipse gnu gpl isc lesser lgpl mit mozilla nc nd sa zlib".split()
+)
+#: Other spellings of a word.
+SAME = {"licence": "license", "licenced": "licensed", "noncommercial": "nc", "commercial": "nc", "sharealike": "sa", "alike": "sa"}
+SAME |= dict.fromkeys(["noderivatives", "noderivs", "derivatives", "derivs"], "nd")
+#: Too common to lead to a notice if there are others.
+_COMMON = frozenset("a all and any are as at be by for from in is it not of on or that the this to use with you".split())
+
+_WORD = re.compile(r"[vV]?\d+(?:\.\d+)+|[aAlL]?[gG][pP][lL](?=[vV]?\d)|[^\W_]+")
+_VERSION = re.compile(r"v?(\d(?:\.\d+)*?)(?:\.0)*")
+
+
+def _normal(tokens: list[str]) -> list[str]:
+    """Lower-case words with one spelling each; versions as ``v3`` or ``v2.1``."""
+    words = []
+    for word in tokens:
+        if word in SAME:
+            word = SAME[word]
+        elif word[-1].isdigit():
+            if number := _VERSION.fullmatch(word):
+                word = f"v{number[1]}"
+        elif word == "library" and "gnu" in words[-2:]:
+            word = "lesser"  # the former name of the same license
+        words.append(word)
+    return words
+
+
+def _tells(word: str) -> bool:
+    return word in TELLING or (word[0] == "v" and word[1:2].isdigit())
+
+
+class _Template(NamedTuple):
+    name: str
+    words: list[str]
+    need: int  # words that must be found
+    core: list[str]  # from the first telling word to the version, or to the last telling word
+    seeds: list[int]  # places in ``words`` of which every notice has one
+
+
+def _template(name: str, text: str, coverage: float) -> _Template:
+    words = _normal(_WORD.findall(text.lower()))
+    need = next((n for n in range(1, len(words)) if n >= coverage * len(words)), len(words))
+    telling = [i for i, w in enumerate(words) if _tells(w)]
+    while telling and words[telling[0]] not in TELLING:  # numbers before any name, or without one, count items
+        del telling[0]
+    if telling:
+        end = next((i for i in telling if words[i] not in TELLING and i > telling[0]), telling[-1])
+        return _Template(name, words, need, words[telling[0] : end + 1], telling[:1])
+    rarest = sorted(range(len(words)), key=lambda i: (words[i] in _COMMON, -len(words[i]), i))
+    return _Template(name, words, need, [], rarest[: len(words) - need + 1])
+
+
+def _extend(template: list[str], words: list[str], band: int) -> tuple[int, int]:
+    """Most template words found in order, and the fewest of ``words`` that hold them."""
+    at = defaultdict(list)
+    for j, word in enumerate(words, 1):
+        at[word].append(j)
+    reach = [0]  # by number of template words found
+    for k, word in enumerate(template, 1):
+        for j in reversed(at.get(word, ())):
+            if abs(j - k) <= band:
+                n = bisect_left(reach, j)
+                reach[n : n + 1] = [j]
+    return len(reach) - 1, reach[-1]
+
+
+def _align(template: _Template, words: list[str], at: int, place: int) -> tuple[int, int, int] | None:
+    """Template words found around ``at``, where the one of ``place`` stands, the first and the last place."""
+    size, core = len(template.words), template.core
+    band = max(BAND, size - template.need)
+    if core:
+        _, reach = _extend(core[1:], words[at + 1 : at + len(core) + band], band)
+        if list(filter(_tells, words[at : at + reach + 1])) != list(filter(_tells, core)):
+            return None
+    before, after = words[max(0, at - place - band) : at], words[at + 1 : at - place + size + band]
+    if len(set(template.words).difference(before, after, [words[at]])) > size - template.need:
+        return None
+    left, back = _extend(template.words[:place][::-1], before[::-1], band)
+    right, on = _extend(template.words[place + 1 :], after, band)
+    return (left + 1 + right, at - back, at + on) if left + 1 + right >= template.need else None
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
@@ -73,29 +119,26 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, cov
     notice, a null or an empty one has no row; a repeated row has its places again.
     Templates of fewer than three words are found as a whole.
     """
-    worded = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
     index = defaultdict(list)
-    for name, words in worded.items():
-        for place, gram in _winnowed(words).items() if words else ():
-            index[gram].append((name, place))
-    sizes = sorted({len(g.split()) for g in index})
+    for name, text in templates.items():
+        template = _template(name, text, coverage)
+        for place in template.seeds:
+            index[template.words[place]].append((template, place))
 
     def places(text: str) -> Iterator[tuple]:
+        if index.keys().isdisjoint(_normal(_WORD.findall(text.lower()))):
+            return
         tokens = list(_WORD.finditer(text))
-        words = [t.group().lower() for t in tokens]
-        hits = defaultdict(set)
-        for size in sizes:
-            for i, gram in enumerate(zip(*(words[k:] for k in range(size)))):
-                for name, place in index.get(" ".join(gram), ()):
-                    hits[name].add(i - place)
+        words = _normal([t.group().lower() for t in tokens])
         found = set()
-        for name, starts in hits.items():
-            for start in starts:
-                n, first, last = _align(worded[name], words, start)
-                if n >= coverage * len(worded[name]):
-                    found.add((-n / len(worded[name]), first, last, name))
-        taken = set()  # a place belongs to the template that covers it best
-        for share, first, last, name in sorted(found):
+        for at, word in enumerate(words):
+            for template, place in index.get(word, ()):
+                if aligned := _align(template, words, at, place):
+                    n, first, last = aligned
+                    size = len(template.words)
+                    found.add((size - 2 * n, -n / size, first, last, template.name))
+        taken = set()  # a place belongs to the template with the most words found over those not found
+        for _, share, first, last, name in sorted(found):
             if taken.isdisjoint(range(first, last + 1)):
                 taken.update(range(first, last + 1))
                 yield name, -share, tokens[first].start(), tokens[last].end()

@@ -82,3 +82,20 @@ def test_notices_are_found_where_they_were_put(spark):
     (row,) = scan_licenses(documents(spark, [changed, None])).collect()
     assert row.license == "MIT-text" and 0.8 <= row.coverage < 1
     assert scan_licenses(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_sibling_licenses_keep_their_own_names(spark):
+    texts = {
+        "Licensed under CC BY 4.0": "CC-BY-4.0-short",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0-long",
+        "This work is licensed under a Creative Commons Attribution-Share Alike 3.0 Unported License": "CC-BY-SA-3.0-long",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.0": "LGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "GPL-3.0-or-later",
+        "Released under the Made-up License": None,
+        "Licensed under the Apache License, Version 1.1": None,
+        TEMPLATES["BSD-2-Clause-text"].replace("HOLDER", "OWNER"): "BSD-2-Clause-text",
+    }
+    got = {r.doc_id: r.license for r in scan_licenses(documents(spark, list(texts))).collect()}
+    assert [got.get(i) for i in range(len(texts))] == list(texts.values())
