@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 from fraylake.llm import chats
-from fraylake.llm.license_scan import TEMPLATES, scan_licenses
+from fraylake.llm.license_scan import SAME, TELLING, TEMPLATES, scan_licenses
 from fraylake.llm.url_paths import judge
 from samples import documents, odd_texts, prose
 
@@ -99,3 +100,20 @@ def test_sibling_licenses_keep_their_own_names(spark):
     }
     got = {r.doc_id: r.license for r in scan_licenses(documents(spark, list(texts))).collect()}
     assert [got.get(i) for i in range(len(texts))] == list(texts.values())
+
+
+def test_notices_may_lack_change_or_insert_a_word(spark):
+    texts, want = ["Released under MIT License", "distributed under the terms of the MIT License", "Licensed under the GPLv3"], ["MIT", "MIT", "GPL-3.0-short"]
+    for name, notice in TEMPLATES.items():
+        words = notice.split()
+        for i in range(0, len(words), 1 + len(words) // 12):
+            texts.append(" ".join(words[:i] + ["invented"] + words[i:]))
+            want.append(name)
+            parts = re.findall(r"[a-z]+|[0-9]", words[i].lower())
+            if len(words) > 5 and not any(p in TELLING or p in SAME or p.isdigit() or p == "library" for p in parts):
+                texts += [" ".join(words[:i] + words[i + 1 :]), " ".join(words[:i] + ["invented"] + words[i + 1 :])]
+                want += [name, name]
+    got = {}
+    for r in scan_licenses(documents(spark, texts)).collect():
+        got.setdefault(r.doc_id, []).append(r.license)
+    assert [(t, got.get(i), [w]) for i, (t, w) in enumerate(zip(texts, want)) if got.get(i) != [w]] == []
