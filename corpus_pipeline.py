@@ -39,9 +39,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes words from, in training order.
 
-    ``taken`` counts the words with repeats: a document with more than its size
-    is read again from its start."""
-    schedule = mixing.in_order(mixing.fair_mix(docs).where("taken > 0"))
+    A document that is read again has a row for each time; ``taken`` counts the
+    words read then, from its start."""
+    schedule = mixing.in_order(mixing.fair_mix(docs))
     extra = [c for c in ("size", "source_size", "target", "taken", "finish_time") if c not in docs.columns]
     return schedule.select("row.*", *extra)
 

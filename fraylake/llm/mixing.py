@@ -53,8 +53,9 @@ def fair_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share
 
     Returns one row per input row: ``row`` (all input columns), size in words,
     source_size, target, taken (words the mix takes, repeats counted, 0 to
-    ``repeats`` times the size) and finish_time (of the first pass). Documents
-    without words have size 0 and take nothing. A null source is a source of its
+    ``repeats`` times the size), finish_time (of the first pass) and passes (taken
+    and finish_time of each pass over the source). Documents without words have
+    size 0 and take nothing. A null source is a source of its
     own. The order depends on the ids and texts only, so reruns agree; equal
     rows may swap places, which changes no total.
     """
@@ -73,19 +74,22 @@ def fair_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share
     in_slice = Window.partitionBy("queue", "slice").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     served = key(sized).withColumn("in_slice", F.sum("size").over(in_slice)).join(slices, ["queue", "slice"])
     end = F.col("slice_start") + F.col("in_slice")
-    pass_taken = lambda k: F.greatest(
-        F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - (end + k * F.col("source_size") - F.col("size")))
-    )
+    finish = lambda k: end + k * F.col("source_size")
+    taken = lambda k: F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - (finish(k) - F.col("size")))).cast("long")
+    time = lambda k: F.when(F.col("target") > 0, finish(k) / F.col("target"))
     return served.select(
         "row",
         "size",
         "source_size",
         "target",
-        sum((pass_taken(k) for k in range(1, repeats)), pass_taken(0)).cast("long").alias("taken"),
-        F.when(F.col("target") > 0, end / F.col("target")).alias("finish_time"),
+        sum((taken(k) for k in range(1, repeats)), taken(0)).alias("taken"),
+        time(0).alias("finish_time"),
+        F.array(*[F.struct(taken(k).alias("taken"), time(k).alias("finish_time")) for k in range(repeats)]).alias("passes"),
     )
 
 
 def in_order(schedule: DataFrame) -> DataFrame:
-    """The scheduled documents in the order in which training reads them."""
-    return schedule.orderBy("finish_time", "row.doc_id")
+    """What training reads, in its order: a row for each pass that takes words of
+    a document, with the words taken and the finish time of that pass."""
+    passes = schedule.select("row", "size", "source_size", "target", F.explode(F.filter("passes", lambda p: p["taken"] > 0)).alias("pass"))
+    return passes.select("row", "size", "source_size", "target", "pass.*").orderBy("finish_time", "row.doc_id")

@@ -59,6 +59,17 @@ def test_order_interleaves_sources_and_reruns_agree(spark):
     assert 0.1 < half["hot"] < 0.5
 
 
+def test_repeats_are_spread_over_the_whole_order(spark):
+    docs = documents(spark, ["one two three four"] * 240, sources=["a"] * 40 + ["b"] * 200)
+    schedule = fair_mix(docs, weights=(1, 1), budget_share=0.5)  # "a" is read twice, "b" in part
+    assert {(r.source_size, r.target) for r in schedule.collect()} == {(160, 240.0), (800, 240.0)}
+    rows = in_order(schedule).select("row.source", "row.doc_id", "taken", "finish_time").collect()
+    assert sum(r.taken for r in rows) == 480 and len({r.doc_id for r in rows if r.source == "a"}) == 40
+    for part in range(4):
+        assert sum(r.taken for r in rows[part * 30 : part * 30 + 30] if r.source == "a") == pytest.approx(60, abs=4)
+    assert all(0 < r.finish_time <= 1 for r in rows)
+
+
 def test_empty_tables_and_texts(spark):
     docs = documents(spark, [None, "", " "], sources=["a", None, "a"])
     assert [(r["size"], r.taken, r.target) for r in fair_mix(docs).collect()] == [(0, 0, 0.0)] * 3
