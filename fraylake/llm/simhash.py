@@ -77,14 +77,14 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def _groups(prints: DataFrame, max_bits: int, tmp: Intermediates) -> DataFrame:
-    """(fp, component_id) from stored rows (doc_id, fp)."""
+    """(fp, component, component_id) from stored rows with doc_id and fp."""
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least_id"))
     labels = connected_components(_links(distinct, max_bits), tmp)
     labelled = distinct.join(labels.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "least_id", F.coalesce("component", "fp").alias("component")
     )
     ids = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return labelled.join(ids, "component").select("fp", "component_id")
+    return labelled.join(ids, "component").select("fp", "component", "component_id")
 
 
 def near_duplicates(docs: DataFrame, tmp: Intermediates, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -105,11 +105,15 @@ def near_duplicates(docs: DataFrame, tmp: Intermediates, shingle_words: int = SH
 def one_per_group(docs: DataFrame, tmp: Intermediates, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one document of each group of near-duplicates, all columns unchanged.
 
-    The row with the smallest doc_id stays, once, even if it repeats. Rows
-    without an id all stay: none of them can be told from its group.
+    The row with the smallest doc_id stays, once, even if it repeats. Groups whose
+    smallest ids are equal keep a row each. Rows without an id all stay: none of
+    them can be told from its group.
     """
-    groups = near_duplicates(docs, tmp, shingle_words, max_bits)
-    stays = groups.where("component_id is not null").select(F.col("component_id").alias("key")).distinct()
-    rows = with_row(docs, key=F.col("doc_id"))
-    named = rows.join(stays, "key", "left_semi").dropDuplicates(["key"])
+    text_hash = F.xxhash64("text")
+    prints = docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("fp"))
+    prints = tmp.store(prints, "fingerprints")
+    first = prints.join(_groups(prints, max_bits, tmp).withColumnRenamed("component_id", "doc_id"), ["fp", "doc_id"])
+    stays = first.groupBy("component", F.col("doc_id").alias("key")).agg(F.min("text_hash").alias("text_hash")).drop("component")
+    rows = with_row(docs, key=F.col("doc_id"), text_hash=text_hash)
+    named = rows.join(stays, ["key", "text_hash"], "left_semi").dropDuplicates(["key", "text_hash"])
     return named.union(rows.where("key is null").select(named.columns)).select("row.*")

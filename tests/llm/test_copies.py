@@ -100,6 +100,11 @@ def test_one_document_of_each_group_stays(spark, tmp):
     assert sorted((r.doc_id or 0) for r in got.collect()) == [0, 1, 4, 9]
 
 
+def test_groups_with_the_same_least_id_keep_a_row_each(spark, tmp):
+    docs = documents(spark, ["a b c d", "x y z", "X y z", "x y z", "A b c d"], ids=[3, 3, 3, 8, 9])
+    assert sorted((r.doc_id, r.text.lower()) for r in one_per_group(docs, tmp).collect()) == [(3, "a b c d"), (3, "x y z")]
+
+
 def test_components_of_a_long_chain_a_star_and_loops(spark, tmp):
     chain = [(i, i + 1) for i in range(100, 400)]
     random.Random(0).shuffle(chain)
