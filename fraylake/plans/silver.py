@@ -2,10 +2,12 @@
 
 A full rebuild replaces each silver table; a merge applies one increment and
 rewrites only the date partitions it touches, with the same result as a
-rebuild. Row counts are observed while writing, never recomputed.
+rebuild. Both write to versioned tables, so either may fail or be repeated, and
+they may follow each other in any order. Row counts are observed while writing,
+never recomputed.
 
 Silver positions keep the broker coordinates of the winning record
-(``src_partition``, ``src_offset``) on disk, so that a later increment can
+(``src_partition``, ``src_offset``), so that a later increment can
 decide which copy of a (deviceId, ts) wins; readers project the declared
 silver columns.
 """
@@ -20,13 +22,12 @@ from pyspark.sql import functions as F
 from fraylake import schemas
 from fraylake.operators import curate
 from fraylake.sources import lake
-from fraylake.session import Intermediates, checkpoint_root, file_system, in_utc, materialize, observed, run_concurrently
+from fraylake.session import Intermediates, in_utc, observed, run_concurrently
 from fraylake.sources.lake import LakePaths
+from fraylake.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-POSITION_PARTITIONS = ["date", "faction"]
-EVENT_PARTITIONS = ["date"]
 _PROVENANCE = ["src_partition", "src_offset"]
 
 
@@ -40,66 +41,58 @@ def _silver_with_provenance(valid: DataFrame) -> DataFrame:
     )
 
 
-def _write_counted(df: DataFrame, path: str, partition_by: list[str], name: str, dynamic: bool = False) -> int:
-    """Write ``df`` and return its row count, observed in the write stage
-    itself (after the rebalance shuffle): result-stage metrics count each
-    task once even when lost executors force stages to rerun."""
-    obs = Observation(name)
-    watched = df.hint("rebalance", *partition_by).observe(obs, F.count(F.lit(1)).alias("n_rows"))
-    if dynamic:
-        (
-            watched.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
-    else:
-        lake.parquet_overwrite(watched, path, partition_by, rebalance=False)
-    return int(observed(obs, n_rows=0)["n_rows"])
+def _stored_and_counted(rows: DataFrame, tmp: Intermediates, name: str, **counts: F.Column) -> tuple[DataFrame, dict[str, int]]:
+    """Store rows once and count them while they are written. No shuffle follows
+    in that job, so a task that runs again after the loss of an executor counts once."""
+    obs = Observation(f"stored_{name}")
+    stored = tmp.store(rows.observe(obs, *[c.alias(k) for k, c in counts.items()]), name)
+    return stored, {k: int(v) for k, v in observed(obs).items()}
 
 
 @in_utc
 def stage_counts(bronze_rows: DataFrame, paths: LakePaths) -> dict[str, int]:
-    """Full rebuild of silver positions that also reports the rows seen at
-    each stage (records read, valid records, curated rows), all observed in
-    the one write job. The curated count is taken in the write stage; the
-    two earlier counts are taken before the deduplication shuffle, where a
-    stage rerun after an executor loss could count some rows twice."""
-    seen, passed = Observation("position_records"), Observation("valid_positions")
-    rows = bronze_rows.observe(seen, F.count(F.lit(1)).alias("n"))
-    valid = curate.valid_positions(curate.parse_positions(rows)).observe(passed, F.count(F.lit(1)).alias("n"))
-    curated = _write_counted(_silver_with_provenance(valid), paths.silver("positions"), POSITION_PARTITIONS, "silver_positions")
-    counts = {
-        "envelopes": int(observed(seen, n=0)["n"]),
-        "valid_positions": int(observed(passed, n=0)["n"]),
-        "silver_positions": curated,
-    }
+    """Full rebuild of silver positions that also reports the rows of each stage:
+    records read, valid records, curated rows. The parsed records are stored on
+    the way, where the first two are counted."""
+    spark = bronze_rows.sparkSession
+    with Intermediates(spark) as tmp:
+        is_valid = F.col("deviceId").isNotNull() & F.col("ts").isNotNull()
+        parsed, counts = _stored_and_counted(
+            curate.parse_positions(bronze_rows), tmp, "parsed-positions", envelopes=F.count(F.lit(1)), valid_positions=F.count_if(is_valid)
+        )
+        silver = _silver_with_provenance(curate.valid_positions(parsed))
+        counts["silver_positions"] = lake.silver_table(spark, paths, "positions").replace(silver)
     log.info("silver positions: %(silver_positions)d curated from %(valid_positions)d valid of %(envelopes)d records", counts)
     return counts
 
 
+@in_utc
 def write_silver_positions(bronze_rows: DataFrame, paths: LakePaths) -> int:
     """Full rebuild of silver positions from bronze rows (text values):
-    parse, validate, deduplicate, date; overwrite partitioned by date and
+    parse, validate, deduplicate, date; replace the table, partitioned by date and
     faction. Returns the curated row count."""
-    return stage_counts(bronze_rows, paths)["silver_positions"]
+    valid = curate.valid_positions(curate.parse_positions(bronze_rows))
+    n = lake.silver_table(bronze_rows.sparkSession, paths, "positions").replace(_silver_with_provenance(valid))
+    log.info("silver positions: %d curated", n)
+    return n
 
 
 @in_utc
 def event_stage_counts(bronze: DataFrame, paths: LakePaths, name: str) -> dict[str, int]:
     """Full rebuild of silver alerts or combats, reporting the archived rows
-    read and the curated rows written, observed in the write job."""
-    seen = Observation(f"bronze_{name}")
-    rows = bronze.observe(seen, F.count(F.lit(1)).alias("n"))
-    curated = _write_counted(curate.curate_events(rows), paths.silver(name), EVENT_PARTITIONS, f"silver_{name}")
-    archived = int(observed(seen, n=0)["n"])
-    log.info("silver %s: %d curated from %d archived rows", name, curated, archived)
-    return {f"bronze_{name}": archived, f"silver_{name}": curated}
+    read and the curated rows written."""
+    with Intermediates(bronze.sparkSession) as tmp:
+        rows, counts = _stored_and_counted(bronze, tmp, f"bronze-{name}", n=F.count(F.lit(1)))
+        curated = write_silver_events(rows, paths, name)
+    return {f"bronze_{name}": counts["n"], f"silver_{name}": curated}
 
 
+@in_utc
 def write_silver_events(bronze: DataFrame, paths: LakePaths, name: str) -> int:
     """Full rebuild of silver alerts or combats from their bronze archive."""
-    return event_stage_counts(bronze, paths, name)[f"silver_{name}"]
+    n = lake.silver_table(bronze.sparkSession, paths, name).replace(curate.curate_events(bronze))
+    log.info("silver %s: %d curated", name, n)
+    return n
 
 
 def read_bronze_positions(spark: SparkSession, paths: LakePaths) -> DataFrame:
@@ -136,119 +129,42 @@ def silver_refresh(spark: SparkSession, paths: LakePaths) -> dict[str, int]:
     return counts
 
 
-def _touched_dates(df: DataFrame) -> list:
-    """Distinct event dates of an increment: at most one per calendar day, so
-    a small list on the driver, used for partition pruning."""
-    return [r[0] for r in df.select("date").distinct().collect()]
-
-
-def _date_filter(dates: list) -> F.Column:
-    known = [d for d in dates if d is not None]
-    cond = F.col("date").isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("date").isNull()
-    return cond
+def _merge(table: VersionedTable, fresh: DataFrame, keep_first, tmp: Intermediates) -> list:
+    """Put new rows and the stored rows of their dates through ``keep_first`` and
+    replace those dates. Returns the dates: at most one per calendar day."""
+    fresh = tmp.store(fresh, "merge-increment")
+    dates = [r[0] for r in fresh.select("date").distinct().collect()]
+    if dates and not table.is_plain():
+        table.replace(keep_first(fresh.unionByName(table.read(dates))), dates)
+    elif dates:
+        table.replace(keep_first(fresh.unionByName(table.read())))
+    return dates
 
 
 @in_utc
-def merge_silver_positions(spark: SparkSession, increment_rows: DataFrame, paths: LakePaths, return_dates: bool = False):
+def merge_silver_positions(spark: SparkSession, increment_rows: DataFrame, paths: LakePaths) -> list:
     """Merge one increment of bronze rows into silver positions.
 
     The increment is parsed and validated; for every event date it touches,
     the stored rows of that date and the new rows are deduplicated together
-    (lowest broker (partition, offset) wins) and only those date partitions are
-    rewritten. Returns the number of rows written.
-
-    The merged rows are first stored whole in the lake's ``_merging`` folder. If
-    replacing the dates fails half way, the next merge begins by completing it,
-    so no stored position is lost.
+    (lowest broker (partition, offset) wins) and only those dates are replaced, in
+    one job. Returns the dates. A merge that fails changes nothing; merging the
+    same increment again changes nothing either.
     """
-    path, merging = paths.silver("positions"), f"{paths.root}/_merging/positions"
-    _finish_merge(spark, merging, path)
     with Intermediates(spark) as tmp:
         valid = curate.valid_positions(curate.parse_positions(increment_rows))
-        fresh = tmp.store(_silver_with_provenance(valid), "merge-increment")
-        dates = _touched_dates(fresh)
-        if not dates:
-            return (0, dates) if return_dates else 0
-        combined = fresh
-        if lake.exists(spark, path):
-            stored = spark.read.schema(_positions_disk_schema()).parquet(path).where(_date_filter(dates))
-            combined = fresh.unionByName(stored.select(*fresh.columns))
-        curate.keep_first(combined, ["deviceId", "ts"], _PROVENANCE).write.mode("overwrite").parquet(merging)
-    n = _finish_merge(spark, merging, path)
-    fs, folder = file_system(spark, merging)
-    fs.delete(folder, True)
-    return (n, dates) if return_dates else n
-
-
-def _finish_merge(spark: SparkSession, merging: str, path: str) -> int:
-    """Put a completely stored merge result in place; repeating it changes nothing."""
-    fs, complete = file_system(spark, f"{merging}/_SUCCESS")
-    if not fs.exists(complete):
-        return 0
-    merged = spark.read.parquet(merging)
-    return _replace_dates(merged, path, _touched_dates(merged))
-
-
-def _date_folder(d) -> str:
-    return "date=__HIVE_DEFAULT_PARTITION__" if d is None else f"date={d.isoformat()}"
-
-
-def _replace_dates(merged: DataFrame, path: str, dates: list) -> int:
-    """Replace the whole ``date=`` folder of every touched date, faction
-    sub-partitions included, so that a row whose winning copy moved to another
-    faction leaves no stale copy behind. Each date is one distributed write;
-    the writes go to different folders and run side by side."""
-
-    def replace(d):
-        def run() -> int:
-            rows = merged.where(F.col("date").isNull() if d is None else F.col("date") == F.lit(d)).drop("date")
-            obs = Observation(f"merge_positions_{d}")
-            (
-                rows.hint("rebalance", "faction")
-                .observe(obs, F.count(F.lit(1)).alias("n_rows"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "static")
-                .partitionBy("faction")
-                .parquet(f"{path}/{_date_folder(d)}")
-            )
-            return int(observed(obs, n_rows=0)["n_rows"])
-
-        return run
-
-    return sum(run_concurrently({_date_folder(d): replace(d) for d in dates}).values())
+        keep_first = lambda rows: curate.keep_first(rows, ["deviceId", "ts"], _PROVENANCE)
+        return _merge(lake.silver_table(spark, paths, "positions"), _silver_with_provenance(valid), keep_first, tmp)
 
 
 @in_utc
-def merge_silver_events(spark: SparkSession, snapshot: DataFrame, paths: LakePaths, name: str) -> int:
+def merge_silver_events(spark: SparkSession, snapshot: DataFrame, paths: LakePaths, name: str) -> list:
     """Upsert an archived alert or combat snapshot into silver on (ts,
     device_a, device_b), the lowest id winning; only touched dates are
-    rewritten. Upserting the same snapshot twice changes nothing."""
-    checkpoint_root(spark)
-    path = paths.silver(name)
-    schema = schemas.SILVER_ALERT if name == "alerts" else schemas.SILVER_COMBAT
-    fresh = materialize(curate.with_event_time(snapshot).select(*schemas.columns(schema)), "merge-increment")
-    dates = _touched_dates(fresh)
-    if not dates:
-        return 0
-    if lake.exists(spark, path):
-        stored = spark.read.schema(lake.on_disk_schema(schema, EVENT_PARTITIONS)).parquet(path).where(_date_filter(dates))
-        combined = fresh.unionByName(stored.select(*fresh.columns))
-    else:
-        combined = fresh
-    merged = materialize(curate.dedup_events(combined), "merge-result")
-    return _write_counted(merged, path, EVENT_PARTITIONS, f"merge_silver_{name}", dynamic=True)
-
-
-def _positions_disk_schema():
-    from pyspark.sql import types as T
-
-    base = lake.on_disk_schema(schemas.SILVER_POSITION, POSITION_PARTITIONS)
-    data = [f for f in base.fields if f.name not in POSITION_PARTITIONS]
-    part = [f for f in base.fields if f.name in POSITION_PARTITIONS]
-    extra = [T.StructField("src_partition", T.IntegerType()), T.StructField("src_offset", T.LongType())]
-    return T.StructType(data + extra + part)
+    replaced. Upserting the same snapshot twice changes nothing."""
+    table = lake.silver_table(spark, paths, name)
+    with Intermediates(spark) as tmp:
+        return _merge(table, curate.with_event_time(snapshot).select(*table.schema.names), curate.dedup_events, tmp)
 
 
 @in_utc
@@ -256,7 +172,10 @@ def write_quarantine(bronze_rows: DataFrame, paths: LakePaths) -> int:
     """Write the records that curation drops (no device id or timestamp) with
     the reason, partitioned by broker date; returns the rows written."""
     rejected = curate.rejected_from_bronze(bronze_rows).withColumn("ingest_date", F.to_date("kafka_ts"))
-    n = _write_counted(rejected, paths.quarantine("positions"), ["ingest_date"], "quarantine_positions")
+    obs = Observation("quarantine_positions")
+    watched = rejected.hint("rebalance", "ingest_date").observe(obs, F.count(F.lit(1)).alias("n_rows"))
+    lake.parquet_overwrite(watched, paths.quarantine("positions"), ["ingest_date"], rebalance=False)
+    n = int(observed(obs)["n_rows"])
     log.info("quarantine: %d position records rejected", n)
     return n
 

@@ -118,6 +118,13 @@ SILVER_COMBAT = _plus(
     T.StructField("date", T.DateType()),
 )
 
+# Silver positions as stored, with the broker record that each comes from.
+STORED_POSITION = _plus(
+    SILVER_POSITION,
+    T.StructField("src_partition", T.IntegerType()),
+    T.StructField("src_offset", T.LongType()),
+)
+
 # Gold marts.
 POSITIONS_PER_FACTION_DAY = T.StructType(
     [

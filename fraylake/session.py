@@ -89,13 +89,9 @@ def local_session(app: str = "fraylake", cores: int | str = "*", **conf) -> Spar
 
 
 def observed(observation, **defaults) -> dict:
-    """Metrics of an ``Observation`` after its action. A write that processed
-    no rows may report none; the given defaults (zero counts) stand in."""
-    try:
-        got = observation.get or {}
-    except Exception:
-        got = {}
-    return {**defaults, **{k: v for k, v in got.items() if v is not None}}
+    """Metrics of an ``Observation`` after its action. A metric without a value,
+    such as the largest id of no rows, takes its default."""
+    return {**defaults, **{k: v for k, v in observation.get.items() if v is not None}}
 
 
 def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:

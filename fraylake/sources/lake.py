@@ -2,7 +2,7 @@
 
 * bronze: row-oriented Avro, append-only, partitioned by ``ingest_date``;
 * silver: Parquet, rebuilt (or merged) and partitioned by date (and faction
-  for positions);
+  for positions), in versioned tables that change all at once;
 * gold: small unpartitioned Parquet marts and one JSON serving document.
 
 Readers always pass the declared schema: an empty or missing table then still
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fraylake import schemas
+from fraylake.sources.versioned import VersionedTable
 
 # Spark's built-in Avro support, addressed by its class name.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -120,19 +121,26 @@ def write_text_document(doc: DataFrame, path: str) -> None:
     doc.coalesce(1).write.mode("overwrite").text(path)
 
 
+def silver_table(spark: SparkSession, lake: LakePaths, name: str) -> VersionedTable:
+    """The silver table of positions, alerts or combats. Positions also keep the
+    broker coordinates of the record they come from."""
+    if name == "positions":
+        return VersionedTable(spark, lake.silver(name), schemas.STORED_POSITION, ["date", "faction"])
+    return VersionedTable(spark, lake.silver(name), schemas.SILVER_ALERT if name == "alerts" else schemas.SILVER_COMBAT, ["date"])
+
+
 def read_silver_positions(spark: SparkSession, lake: LakePaths) -> DataFrame:
     """Silver positions in their declared column order. Missing positions are
     an error: nothing downstream makes sense without them."""
-    return parquet_scan(spark, lake.silver("positions"), _partitioned_last(schemas.SILVER_POSITION, ["date", "faction"])).select(
-        *schemas.columns(schemas.SILVER_POSITION)
-    )
+    table = silver_table(spark, lake, "positions")
+    if not table.exists():
+        raise FileNotFoundError(f"no silver positions under {table.path}")
+    return table.read().select(*schemas.columns(schemas.SILVER_POSITION))
 
 
 def read_silver_events(spark: SparkSession, lake: LakePaths, name: str) -> DataFrame:
     """Silver alerts or combats, empty when the dataset is absent."""
-    schema = schemas.SILVER_ALERT if name == "alerts" else schemas.SILVER_COMBAT
-    df = optional_scan(spark, lake.silver(name), _partitioned_last(schema, ["date"]))
-    return df.select(*schemas.columns(schema))
+    return silver_table(spark, lake, name).read()
 
 
 def _partitioned_last(schema: T.StructType, partition_cols: list[str]) -> T.StructType:

@@ -10,38 +10,32 @@ dates a batch touched and stored partitioned by date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraylake.operators.curate import bronze_envelope
 from fraylake.operators.marts import positions_per_faction_day
 from fraylake.plans import silver
-from fraylake.session import materialize
+from fraylake.schemas import POSITIONS_PER_FACTION_DAY
 from fraylake.sources import lake
 from fraylake.sources.lake import LakePaths
+from fraylake.sources.versioned import VersionedTable
 
 LIVE_COUNTS = "positions_per_faction_day_live"
 
 
+def _live_counts(spark, paths: LakePaths) -> VersionedTable:
+    return VersionedTable(spark, paths.gold(LIVE_COUNTS), POSITIONS_PER_FACTION_DAY, ["date"])
+
+
 def refresh_counts(spark, paths: LakePaths, dates: list) -> None:
     """Recount silver positions for ``dates`` and replace those partitions."""
-    if not dates:
-        return
-    stored = lake.read_silver_positions(spark, paths).where(silver._date_filter(dates))
-    counts = materialize(positions_per_faction_day(stored), "live-counts")
-    (
-        counts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(paths.gold(LIVE_COUNTS))
-    )
+    if dates:
+        stored = lake.silver_table(spark, paths, "positions").read(dates)
+        _live_counts(spark, paths).replace(positions_per_faction_day(stored), dates)
 
 
 def read_live_counts(spark, paths: LakePaths) -> DataFrame:
-    from fraylake.schemas import POSITIONS_PER_FACTION_DAY
-
-    df = lake.optional_scan(spark, paths.gold(LIVE_COUNTS), lake.on_disk_schema(POSITIONS_PER_FACTION_DAY, ["date"]))
-    return df.select("date", "faction", F.col("nb_positions"))
+    return _live_counts(spark, paths).read()
 
 
 def start_silver_stream(
@@ -53,7 +47,7 @@ def start_silver_stream(
 ) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _, dates = silver.merge_silver_positions(spark, batch, paths, return_dates=True)
+        dates = silver.merge_silver_positions(spark, batch, paths)
         if with_counts:
             refresh_counts(spark, paths, dates)
 

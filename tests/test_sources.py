@@ -48,8 +48,8 @@ def test_avro_archive_round_trip_keeps_repeats(spark, paths):
 
 
 def test_partitioned_overwrite_drops_old_dates(spark, paths):
-    silver.write_silver_events(lake.with_ingest_date(alert_rows(spark, [1, 2], [0, 5])), paths, "alerts")
-    silver.write_silver_events(lake.with_ingest_date(alert_rows(spark, [3], [1])), paths, "alerts")
+    for rows in (alert_rows(spark, [1, 2], [0, 5]), alert_rows(spark, [3], [1])):
+        lake.parquet_overwrite(curate.curate_events(lake.with_ingest_date(rows)), paths.silver("alerts"), ["date"])
     back = lake.read_silver_events(spark, paths, "alerts")
     assert [r.id for r in back.collect()] == [3]
     assert [f for f in os.listdir(paths.silver("alerts")) if f.startswith("date=")] == ["date=2026-03-03"]
