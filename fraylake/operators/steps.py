@@ -3,7 +3,7 @@ device's previous one.
 
 A plain ``lag`` over ``partitionBy(deviceId)`` would put every row of a device
 in one task, and a factory-default id shared by many bracelets can carry a
-large share of all records. The rows are instead windowed per (device, hour
+large share of all records. The rows are instead windowed per (device, ten-minute
 bucket); the first row of a bucket takes its predecessor from the last row of
 the device's previous non-empty bucket, found on a small per-bucket summary.
 """
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from fraylake.functions.geo import haversine_m, is_finite
 from fraylake.operators.proximity import floor_div
 
-DEFAULT_BUCKET_MS = 3_600_000
+# Curated positions have one row per device and millisecond, so no bucket of any
+# device holds more than 600,000 rows.
+DEFAULT_BUCKET_MS = 600_000
 
 
 def with_previous(silver: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -84,7 +86,7 @@ def device_sessions(silver: DataFrame, gap_ms: int = DEFAULT_SESSION_GAP_MS, buc
     and last positions), n_positions and distance_m (the summed steps inside
     the session; steps of unknown length add nothing).
 
-    Like ``device_steps``, the work is split per (device, hour bucket): each
+    Like ``device_steps``, the work is split per (device, time bucket): each
     row finds its session start within its bucket, and rows before the
     bucket's first start take the last start of the device's earlier buckets
     from a small per-bucket summary, so a hot device id never lands in one

@@ -36,3 +36,12 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture
+def tmp(spark):
+    """Intermediate tables of one test."""
+    from fraylake.session import Intermediates
+
+    with Intermediates(spark) as t:
+        yield t

@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraylake.operators import curate, marts, proximity
 from fraylake.plans import catalog
@@ -52,12 +53,16 @@ def test_grid_join_equals_all_pairs(spark, centres):
     assert len(want) > 0 and got == want
 
 
-def test_salted_join_gives_the_same_pairs(spark):
-    rows = clustered_points(7, [(0.0, 0.0)], 300, 0.001)
-    df = spark.createDataFrame(rows, "batch_id long, ts long, deviceId string, latitude double, longitude double, faction string")
-    plain = sorted(tuple(r) for r in proximity.proximity_pairs(df, 50.0, "batch_id").collect())
-    salted = sorted(tuple(r) for r in proximity.proximity_pairs(df, 50.0, "batch_id", salt_buckets=5).collect())
-    assert plain == salted and len(plain) > 0
+def test_devices_without_a_fix_are_spread_over_tasks(spark, tmp):
+    # Made-up positions: 3,000 devices at 0.0/0.0 in one batch, a few elsewhere.
+    fixless = spark.range(3000).selectExpr("1L batch_id", "id ts", "concat('d', id) deviceId", "0.0D latitude", "0.0D longitude", "if(id % 2 = 0, 'A', 'B') faction")
+    others = spark.range(20).selectExpr("1L batch_id", "id ts", "concat('e', id) deviceId", "9.0D latitude", "id / 10 longitude", "'A' faction")
+    a, b, keys = proximity.grid_sides(fixless.union(others), 50.0)
+    a, b, keys = proximity.split_crowded_cubes(a, b, keys, tmp, hot_rows=500)
+    rows = [side.groupBy(*keys).agg(F.count("*").alias(name)) for side, name in ((a, "n"), (b, "m"))]
+    tasks = rows[0].join(rows[1], keys).agg(F.count("*"), F.max(F.greatest("n", "m"))).first()
+    assert tasks[0] >= 36 and tasks[1] < 1000
+    assert proximity.proximity_pairs(fixless.union(others), hot_rows=500, tmp=tmp).count() == 1500 * 1500
 
 
 def test_aggregates_sum_to_curated_counts(spark, odd_dir):
@@ -85,8 +90,6 @@ def test_rejected_and_valid_partition_the_records(spark, odd_dir):
 
 def test_device_steps_match_a_plain_lag(spark, odd_dir):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     from fraylake.functions.geo import haversine_m
     from fraylake.operators.steps import device_steps
 
@@ -111,8 +114,6 @@ def test_approximate_counts_within_five_percent(spark, odd_dir):
     approx = {r.hour: r.active_devices for r in sketches.approx_activity_per_hour(silver).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[h] - exact[h]) <= round(0.05 * exact[h]) for h in exact)
-    from pyspark.sql import functions as F
-
     ex = {(r.date, r.faction): r.nb for r in silver.groupBy("date", "faction").agg(F.count_distinct("deviceId").alias("nb")).collect()}
     ap = {(r.date, r.faction): r.active_devices for r in sketches.approx_daily_active_devices(silver).collect()}
     # Every group here has at most 100 devices, so each count must be exact.
@@ -120,8 +121,6 @@ def test_approximate_counts_within_five_percent(spark, odd_dir):
 
 
 def test_sketch_exact_for_small_groups_and_close_for_large(spark):
-    from pyspark.sql import functions as F
-
     from fraylake.operators import sketches
 
     ids = spark.range(0, 400_000).select(

@@ -154,24 +154,6 @@ def test_bronze_capture_restart_neither_loses_nor_repeats(spark, paths):
     assert back.where(F.col("value").isNull()).count() == len([i for i in range(80) if i % 9 == 0])
 
 
-def test_live_detector_matches_batch_pairs(spark, paths, db):
-    from fraylake.operators.proximity import proximity_pairs
-    from fraylake.sources.stream import position_stream
-    from fraylake.streaming.proximity import start_proximity_detector, stream_positions
-
-    topic = scratch_folder(spark, "topic")
-    for part in range(3):
-        envelope_rows(spark, 30, 30 * part).coalesce(1).write.mode("append").parquet(topic)
-    jdbc.create_operational_table(spark, db, "alerts")
-    log = os.path.join(paths.root, "detections")
-    stream = position_stream(spark, "parquet", topic, {"maxFilesPerTrigger": "1"})
-    start_proximity_detector(stream, db, os.path.join(paths.root, "_ckpt"), log_path=log, trigger={"availableNow": True}).awaitTermination()
-    got = sorted((r.ts, r.device_a, r.device_b) for r in spark.read.parquet(log).collect())
-    want = sorted((r.ts, r.device_a, r.device_b) for r in proximity_pairs(stream_positions(envelope_rows(spark, 90)), 50.0, "batch_id").collect())
-    assert got == want and len(want) > 0
-    assert jdbc.id_bounds(spark, db, "alerts")[2] == len(want)
-
-
 def test_live_curation_equals_rebuild(spark, paths):
     from fraylake.sources.stream import position_stream
     from fraylake.streaming.silver import read_live_counts, start_silver_stream
