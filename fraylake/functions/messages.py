@@ -11,22 +11,37 @@ from fraylake.schemas import POSITION_MESSAGE
 PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
+# Read after every message. Only a text that is one whole JSON value leaves this
+# as the second and last element of the array that both are read in.
+END_OF_MESSAGE = "end-of-message-5d1f0c"
+
+
 def parse_message(value="value") -> Column:
-    """The six position fields of every JSON object in a message, as an array of
-    structs; ``only_message`` picks the one that counts.
+    """The six position fields of a message, as the first element of an array
+    whose second one shows that the whole text was read; ``only_message`` checks it.
 
-    The text is read as the inside of a JSON array, so that text after the object,
-    or a second object, is noticed. Names are case-sensitive and other fields are ignored. A field of the wrong
+    Names are case-sensitive and other fields are ignored. A field of the wrong
     JSON type is null, except that a number in a text field becomes its text.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(POSITION_MESSAGE), PARSE_OPTIONS)
+    end = F.lit(f',{{"deviceId":"{END_OF_MESSAGE}"}}]')
+    return F.from_json(F.concat(F.lit("["), v, end), T.ArrayType(POSITION_MESSAGE), PARSE_OPTIONS)
 
 
 def only_message(parsed: Column) -> Column:
     """The position of a parsed message; null if the text was not exactly one
-    JSON object (junk, truncated, empty, null, several objects)."""
-    return F.get(parsed, F.when(F.size(parsed) == 1, 0))
+    JSON object (junk, truncated, empty, null, several objects, text around it)."""
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["deviceId"] == END_OF_MESSAGE)
+    return F.get(parsed, F.when(whole, 0))
+
+
+def as_written(value: Column, field: str, parsed: Column) -> Column:
+    """The text of a number in a text field as the message has it (``1e3``), where
+    Spark's JSON reader gives the number's own form (``1000.0``)."""
+    number = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    written = F.regexp_extract(value, f'"{field}"\\s*:\\s*({number})\\s*[,}}]', 1)
+    same = written.try_cast("double") == parsed.try_cast("double")
+    return F.when(parsed.contains(".") & same, written).otherwise(parsed)
 
 
 # Text fields of a message. Spark's JSON reader returns the JSON text of a

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraylake.functions.messages import TEXT_FIELDS, only_message, parse_message, wrong_type_text
+from fraylake.functions.messages import TEXT_FIELDS, as_written, only_message, parse_message, wrong_type_text
 from fraylake.functions.timecols import day_of_week, event_date, event_time, hour_of_day
 from fraylake.schemas import POSITION_MESSAGE, columns
 
@@ -47,7 +47,7 @@ def parse_positions(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     parsed = text.select(*keep, "_text", F.explode(F.array(parse_message(F.col("_text")))).alias("_parsed"))
     field = only_message(F.col("_parsed")).getField
     fields = [
-        F.when(wrong_type_text(F.col("_text"), f, field(f)), F.lit(None).cast("string")).otherwise(field(f)).alias(f)
+        F.when(wrong_type_text(F.col("_text"), f, field(f)), F.lit(None).cast("string")).otherwise(as_written(F.col("_text"), f, field(f))).alias(f)
         if f in TEXT_FIELDS
         else field(f).alias(f)
         for f in POSITION_FIELDS

@@ -15,10 +15,11 @@ LATENCY_LIMIT_S = 15
 def alert_latency_by_day(live_alerts: DataFrame, archived_alerts: DataFrame) -> DataFrame:
     """Per UTC event date: alerts (live and archived, once per id), how many
     took more than 15 s from event to insertion, the largest and the mean
-    latency in seconds."""
+    latency in seconds. An alert whose ts is too large for microseconds has no
+    latency; it counts in the number of alerts only."""
     cols = columns(ALERT_ROW)
     alerts = live_alerts.select(*cols).unionByName(archived_alerts.select(*cols)).dropDuplicates(["id"])
-    latency = (F.unix_micros("created_at") - F.col("ts") * F.lit(1000)) / F.lit(1_000_000.0)
+    latency = F.try_subtract(F.unix_micros("created_at"), F.try_multiply("ts", F.lit(1000))) / F.lit(1_000_000.0)
     return (
         alerts.select(event_date("ts").alias("date"), latency.alias("latency_s"))
         .groupBy("date")

@@ -93,7 +93,8 @@ def device_sessions(silver: DataFrame, gap_ms: int = DEFAULT_SESSION_GAP_MS, buc
     task.
     """
     rows = with_previous(silver, bucket_ms)
-    starts = F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > F.lit(int(gap_ms)))
+    # Without a previous position, or if the gap exceeds a long, there is no difference.
+    starts = F.coalesce(F.try_subtract("ts", "prev_ts") > F.lit(int(gap_ms)), F.lit(True))
     rows = rows.select(
         "deviceId", "ts", "step_m",
         starts.alias("_starts"),

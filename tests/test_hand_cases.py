@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from fraylake.operators import combat, curate, marts, proximity, steps
+from fraylake.operators import combat, curate, latency, marts, proximity, steps
 from fraylake.schemas import POSITION_MESSAGE
 
 T = 1704497400000  # Friday 2024-01-05 23:30 UTC
@@ -118,6 +118,11 @@ MESSAGES = [
     ('{"ts":1,"deviceId":"a"},', (None,) * 6),
     ("{'ts':1,'deviceId':'a'}", (None,) * 6),
     ("7", (None,) * 6),
+    ('{"ts":1,"deviceId":"a"}] trailing', (None,) * 6),
+    ('{"ts":1,"deviceId":"a"}]', (None,) * 6),
+    ('{"ts":1},{"deviceId":"b"}]', (None,) * 6),
+    ("null", (None,) * 6),
+    ('{"ts":1,"deviceId":1e3,"faction":-7.50,"status":"1000.0"}', (1, "1e3", None, None, "-7.50", "1000.0")),
     (' {"ts":-9223372036854775808,"deviceId":"a]"}\n', (-(2**63), "a]", None, None, None, None)),
 ]
 
@@ -127,7 +132,7 @@ def test_parsing(spark):
     got = {r.offset: tuple(r[f.name] for f in POSITION_MESSAGE.fields) for r in curate.parse_positions(df).collect()}
     assert got == {i: want for i, (_, want) in enumerate(MESSAGES)}
     valid = {r.offset for r in curate.valid_positions(curate.parse_positions(df)).collect()}
-    assert valid == {0, 5, 7, 8, 11, 12, 14, 21}
+    assert valid == {0, 5, 7, 8, 11, 12, 14, 25, 26}
 
 
 def test_rejection_reasons(spark):
@@ -182,3 +187,51 @@ def test_sessions_end_after_more_than_five_minutes(spark):
         ("dev-a", 3_600_000 + 2 * gap, 3_600_000 + 2 * gap, 1, 0.0),
         ("dev-b", 0, 0, 1, 0.0),
     ]
+
+
+LONGS = [-(2**63), -1, 0, 2**63 - 1]
+
+
+def test_extreme_timestamps_pass_through_every_step(spark):
+    rows = [("dev-a", t, 0.0, 0.0, f) for t in LONGS for f in ("RED", "BLUE")]
+    df = spark.createDataFrame(rows, "deviceId string, ts long, latitude double, longitude double, faction string").dropDuplicates(["ts"])
+    assert sorted((r.session_start, r.n_positions) for r in steps.device_sessions(df).collect()) == [(-(2**63), 1), (-1, 2), (2**63 - 1, 1)]
+    assert steps.device_steps(df).count() == 3 and steps.device_daily_distance(df).agg(F.sum("n_steps")).first()[0] == 3
+    assert proximity.proximity_alerts(df).count() == 0
+    assert marts.positions_per_faction_day(curate.with_event_time(df)).agg(F.sum("nb_positions")).first()[0] == 4
+
+
+def event_rows(spark, kind, *rows):
+    """Made-up alerts or combats: (id, ts, device_a, device_b, faction, other faction, seconds until stored)."""
+    from fraylake import schemas
+
+    made = []
+    for i, ts, a, b, one, other, late in rows:
+        stored = datetime.datetime.fromtimestamp(max(min(ts, T), 0) // 1000 + late, datetime.timezone.utc)
+        made.append((i, ts, a, b, one, other, 10.004, 20.006, *([5.0] if kind == "alerts" else []), stored))
+    return spark.createDataFrame(made, schemas.ALERT_ROW if kind == "alerts" else schemas.COMBAT_ROW)
+
+
+def test_alert_latency(spark):
+    live = event_rows(spark, "alerts", (1, T, "a", "b", "X", "Y", 5), (2, T, "a", "c", "X", "Y", 25), (9, 10**16, "a", "d", "X", "Y", 0))
+    archived = event_rows(spark, "alerts", (2, T, "a", "c", "X", "Y", 25), (3, T, "b", "c", "X", "Y", 15))
+    got = {r.date: tuple(r)[1:] for r in latency.alert_latency_by_day(live, archived).collect()}
+    assert got == {datetime.date(2024, 1, 5): (3, 1, 25.0, 15.0), None: (1, 0, None, None)}
+
+
+def test_late_and_early_positions(spark):
+    day = 86_400_000
+    rows = [(T, "2024-01-05"), (T - day, "2024-01-05"), (T - 3 * day, "2024-01-05"), (T + day, "2024-01-05"), (T, "2024-01-06")]
+    df = spark.createDataFrame(rows, "ts long, day string").select("ts", F.to_timestamp("day").alias("kafka_ts"))
+    got = sorted((str(r.ingest_date), r.n_rows, r.n_late, r.n_early) for r in latency.late_positions_by_date(df).collect())
+    assert got == [("2024-01-05", 4, 2, 1), ("2024-01-06", 1, 1, 0)]
+
+
+def test_repeated_and_unresolved_events(spark):
+    alerts = event_rows(spark, "alerts", (5, T, "a", "b", "X", "Y", 1), (2, T, "a", "b", "X", "Y", 9), (3, T, "a", "c", "X", "Z", 1), (4, T + 1, "a", "b", "X", "Y", 1))
+    combats = event_rows(spark, "combats", (7, T, "a", "b", "X", "Y", 1), (6, T, "a", "b", "X", "Y", 1), (8, T + 1, "a", "b", "Y", "X", 1))
+    assert sorted(r.id for r in curate.dedup_events(alerts).collect()) == [2, 3, 4]
+    assert sorted(r.id for r in curate.dedup_events(combats).collect()) == [6, 8]
+    assert {(r.ts, r.device_b) for r in combat.unresolved_alerts(alerts, combats).collect()} == {(T, "c")}
+    wins = marts.faction_head_to_head(curate.curate_events(combats)).collect()
+    assert sorted(tuple(r) for r in wins) == [("X", "Y", 1), ("Y", "X", 1)]
