@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fraylake import schemas
 from fraylake.functions.messages import encode_message
-from fraylake.operators import combat, curate, latency, marts, proximity, sketches, steps
+from fraylake.operators import combat, curate, latency, marts, players, proximity, sketches, steps
 from fraylake.session import use_utc
 from fraylake.sources.tables import read_table
 
@@ -248,3 +248,42 @@ def faction_presence_by_zone(spark: SparkSession, d: str) -> DataFrame:
 def device_sessions(spark: SparkSession, d: str) -> DataFrame:
     """Play sessions per device (a gap over five minutes starts a new one)."""
     return steps.device_sessions(silver_positions(spark, d))
+
+
+# -- players ----------------------------------------------------------------
+
+def _dated_positions(spark: SparkSession, d: str) -> DataFrame:
+    """Valid positions with the time at which their record reached the broker."""
+    return curate.valid_positions(curate.parse_positions(_envelopes(spark, d), keep=("partition", "offset", "timestamp")))
+
+
+def _all_combats(spark: SparkSession, d: str) -> DataFrame:
+    """Curated combats, archived and live."""
+    columns = schemas.columns(schemas.COMBAT_ROW)
+    return curate.dedup_events(_bronze(spark, d, "bronze_combats").select(*columns).union(_combat_rows(spark, d)))
+
+
+def player_profiles(spark: SparkSession, d: str) -> DataFrame:
+    """Faction, time in the game, fights and wins of every device."""
+    return players.profiles(_dated_positions(spark, d), _all_combats(spark, d))
+
+
+def player_retention_by_week(spark: SparkSession, d: str) -> DataFrame:
+    """How many of the players who joined in a week play in each later week."""
+    return players.retention_by_week(_dated_positions(spark, d))
+
+
+def player_encounters(spark: SparkSession, d: str) -> DataFrame:
+    """The alerts of two players who stay close, joined into encounters."""
+    alerts = _bronze(spark, d, "bronze_alerts").select(*schemas.columns(schemas.ALERT_ROW)).union(_alerts(spark, d))
+    return players.encounters(curate.dedup_events(alerts))
+
+
+def missed_encounters(spark: SparkSession, d: str) -> DataFrame:
+    """Opposing players who met, but never within one batch of the detector."""
+    return players.missed_encounters(silver_positions(spark, d))
+
+
+def suspect_fights(spark: SparkSession, d: str) -> DataFrame:
+    """Fights during which a player's bracelet jumped farther than anyone can travel."""
+    return players.suspect_fights(curate.dedup_positions(_dated_positions(spark, d)), _all_combats(spark, d))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import bag, duck_for
-from fraylake.plans import catalog, lake_queries, reference_sql
+from fraylake.plans import catalog, lake_queries, player_sql, reference_sql
 
 CATALOG_QUERIES = [n for n in reference_sql.BY_QUERY if hasattr(catalog, n)]
 LAKE_QUERIES = ["silver_positions", "parquet_scan", "silver_alerts", "silver_combats", "gold_refresh", "lake_reports", "stage_row_counts", "rejected_positions", "top_winning_factions"]
@@ -32,3 +32,9 @@ def test_catalog_query_matches_sql_on_odd_rows(spark, odd_dir, name):
 @pytest.mark.parametrize("name", LAKE_QUERIES)
 def test_lake_query_matches_sql(spark, odd_dir, name):
     _compare(spark, odd_dir, getattr(lake_queries, name), reference_sql.BY_QUERY[name])
+
+
+@pytest.mark.parametrize("name", player_sql.BY_QUERY)
+def test_player_query_matches_sql(spark, small_dir, odd_dir, name):
+    for folder in (small_dir, odd_dir):
+        _compare(spark, folder, getattr(catalog, name), player_sql.BY_QUERY[name], 3)
