@@ -8,16 +8,19 @@ is dropped. What is left is rendered with a role header per turn.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraylake.operators.order import number_rows
 from fraylake.session import Intermediates
 
 #: Turns in one stretch. Rolling hashes run within a stretch and from stretch to
-#: stretch, and a longer conversation is rendered in parts of this size, so that
-#: a conversation with any number of turns is never gathered in one place.
+#: stretch, so that no conversation is gathered in one place. Results do not depend on it.
 STRETCH = 1024
 
+#: Turns and bytes of text in a rendered part, at most. A single longer turn is a part of its own.
+PART_TURNS, PART_BYTES = 1024, 64 << 20
+
 #: Hashes are summed as decimals: 2**63 times the number of turns needs 38 digits at most.
 _SUM = "decimal(38,0)"
 
@@ -46,12 +49,19 @@ def maximal_conversations(turns: DataFrame, tmp: Intermediates) -> DataFrame:
     return kept.join(inner, ["place", "a", "b"], "left_anti").select("conv")
 
 
-def render_conversations(conversations: DataFrame, tmp: Intermediates) -> DataFrame:
+def _plain(text: Column) -> Column:
+    """Text in which nothing can be taken for a marker: a space parts ``<`` and ``|``."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
+def render_conversations(conversations: DataFrame, tmp: Intermediates, part_turns: int = PART_TURNS, part_bytes: int = PART_BYTES) -> DataFrame:
     """Render every maximal conversation.
 
-    Returns conv_id, part, n_turns and text: for each turn in order, a line
-    ``<|role|>``, the turn's text and a line ``<|end|>``. Conversations of more
-    than 1,024 turns continue in further parts. Turns are ordered by number, then
+    Returns conv_id, part, piece, n_turns and text: for each turn in order, a line
+    ``<|role|>``, the turn's text and a line ``<|end|>``. What a user or a role's
+    name holds of such markers is broken up, so nobody can forge a turn. After
+    ``part_turns`` turns a conversation continues in the next part, and after about
+    ``part_bytes`` in the next piece of the part. Turns are ordered by number, then
     role and text, those without a number first; repeated rows count once. A null
     role reads ``unknown``, a null text is empty. Rows without a conv_id form one
     conversation. ``tmp`` holds tables that the result reads.
@@ -64,11 +74,15 @@ def render_conversations(conversations: DataFrame, tmp: Intermediates) -> DataFr
     ).distinct()
     turns = tmp.store(turns, "turns")
     kept = tmp.store(maximal_conversations(turns, tmp), "maximal-conversations")
-    first = turns.groupBy("conv").agg(F.min("turn").alias("first"))
-    part = F.coalesce(F.floor((F.col("turn") - F.col("first")) / STRETCH), F.lit(0)).cast("int")
-    chosen = turns.join(kept, "conv", "left_semi").join(first, "conv").withColumn("part", part)
-    ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    line = lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n<|end|>"))
-    return chosen.groupBy("conv", "part").agg(F.count("*").alias("n_turns"), ordered.alias("turns")).select(
-        "conv.conv_id", "part", "n_turns", F.array_join(F.transform("turns", line), "\n").alias("text")
+    key = F.coalesce(F.col("conv.conv_id").cast("string"), F.lit("none"))
+    chosen = number_rows(turns.join(kept, "conv", "left_semi").withColumn("key", key), ["turn", "role", "text"], tmp, "key")
+    so_far = Window.partitionBy("key", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    parts = chosen.withColumn("part", F.floor(F.col("place") / part_turns).cast("int"))
+    before = F.coalesce(F.sum(F.octet_length("text")).over(so_far), F.lit(0))
+    pieces = parts.withColumn("piece", F.floor(before / part_bytes).cast("int"))
+    ordered = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
+    role = lambda t: F.translate(t["role"], "<|>\n", "")
+    line = lambda t: F.concat(F.lit("<|"), role(t), F.lit("|>\n"), _plain(t["text"]), F.lit("\n<|end|>"))
+    return pieces.groupBy("conv", "part", "piece").agg(F.count("*").alias("n_turns"), ordered.alias("turns")).select(
+        "conv.conv_id", "part", "piece", "n_turns", F.array_join(F.transform("turns", line), "\n").alias("text")
     )

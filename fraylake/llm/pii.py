@@ -67,17 +67,31 @@ def _spans(text: Column, pattern: str) -> Column:
     """Leftmost matches with their place in characters, the 20 characters before and the one after."""
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
 
-    def add(acc, piece):
-        start = acc["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["value"])
+    def places(start, run):
+        """Start of every piece of a run and of what follows it."""
+        add = lambda at, piece: F.concat(at, F.array(F.element_at(at, -1) + F.length(piece["gap"]) + F.length(piece["value"])))
+        return F.aggregate(run, F.array(start), add)
+
+    def described(piece, at):
+        start = at + F.length(piece["gap"])
         before, after = F.right(piece["gap"], F.lit(20)), F.left(piece["next"], F.lit(1))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), before.alias("before"), after.alias("after"))
-        return F.struct(end.alias("at"), F.concat(acc["found"], F.array(span)).alias("found"))
+        end = start + F.length(piece["value"])
+        return F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), before.alias("before"), after.alias("after"))
 
     def placed(gaps):
         matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
         pieces = F.transform(matches, lambda m, i: F.struct(F.get(gaps, i).alias("gap"), m.alias("value"), F.get(gaps, i + 1).alias("next")))
-        return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda acc: acc["found"])
+        return let(pieces, in_runs)
+
+    def in_runs(pieces):
+        # Adding to an array copies it, so places are added up in runs of about the square root of their number.
+        size = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+        firsts = F.when(F.size(pieces) > 0, F.sequence(F.lit(1), F.size(pieces), F.greatest(size, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+        length = lambda run: F.aggregate(run, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.length(p["value"]))
+        runs = F.transform(firsts, lambda i: F.slice(pieces, i, size))
+        starts = F.aggregate(runs, F.array(F.lit(0)), lambda at, run: F.concat(at, F.array(F.element_at(at, -1) + length(run))))
+        each = lambda run, at: F.zip_with(run, F.slice(places(at, run), F.lit(1), F.size(run)), described)
+        return F.flatten(F.zip_with(runs, F.slice(starts, F.lit(1), F.size(runs)), each))
 
     possible = F.regexp_like(text, F.lit(pattern))
     if pattern in _NEEDS:

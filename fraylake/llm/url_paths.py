@@ -23,8 +23,6 @@ from fraylake.session import Intermediates
 #: Domain and path prefix with its verdict; the longest rule that fits wins.
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 
-#: Levels of the tree; what lies deeper belongs to the last one.
-LEVELS = 4
 #: A node with more children than this, most of them for single pages, lists pages.
 MANY = 20
 #: Standard errors by which a branch must differ from its siblings to stay apart.
@@ -56,10 +54,10 @@ def _rule(rules: Sequence[tuple[str, str]], value) -> Column:
 
 def _merge_level(shapes: DataFrame, level: int) -> DataFrame:
     """Turn the branches of one level into wildcards where they do not matter."""
-    above = ["host", *[f"s{i}" for i in range(level)]]
-    here = f"s{level}"
-    branches = shapes.groupBy(*above, here).agg(*[F.sum(c).alias(c) for c in ("pages", "labels", "blocked")])
-    nodes = branches.groupBy(*above).agg(F.count("*").alias("children"), *[F.sum(c).alias(f"all_{c}") for c in ("pages", "labels", "blocked")])
+    above, here = F.slice("names", 1, level).alias("above"), F.coalesce(F.get("names", F.lit(level)), F.lit("")).alias("here")
+    placed = shapes.select("*", above, here)  # the end of a path is a branch without a name
+    branches = placed.groupBy("host", "above", "here").agg(*[F.sum(c).alias(c) for c in ("pages", "labels", "blocked")])
+    nodes = branches.groupBy("host", "above").agg(F.count("*").alias("children"), *[F.sum(c).alias(f"all_{c}") for c in ("pages", "labels", "blocked")])
     others = F.col("all_labels") - F.col("labels")
     share = (F.col("all_blocked") + 1) / (F.col("all_labels") + 2)
     error = F.sqrt(share * (1 - share) * (1 / F.greatest("labels", F.lit(1)) + 1 / F.greatest(others, F.lit(1))))
@@ -67,9 +65,20 @@ def _merge_level(shapes: DataFrame, level: int) -> DataFrame:
     apart = (F.col("labels") > 0) & (others > 0) & (gap > DIFFERENT * error)
     lists_pages = (F.col("children") > MANY) & (F.col("all_pages") < 2 * F.col("children"))
     # Without any labels to compare, a branch keeps its name and can lean on other hosts.
-    merged = (F.col(here) != "") & (lists_pages | ((F.col("all_labels") > 0) & (others > 0) & (F.col("labels") > 0) & ~apart))
-    renamed = branches.join(nodes, above).select(*above, here, F.when(merged, "*").otherwise(F.col(here)).alias("name"))
-    return shapes.join(renamed, [*above, here]).drop(here).withColumnRenamed("name", here)
+    merged = (F.col("here") != "") & (lists_pages | ((F.col("all_labels") > 0) & (others > 0) & (F.col("labels") > 0) & ~apart))
+    wild = branches.join(nodes, ["host", "above"]).where(merged).select("host", "above", "here", F.lit(True).alias("wild"))
+    renamed = F.transform("names", lambda name, i: F.when((i == level) & F.col("wild"), "*").otherwise(name))
+    return placed.join(wild, ["host", "above", "here"], "left").withColumn("names", renamed).select(shapes.columns)
+
+
+def _branching_levels(shapes: DataFrame) -> int:
+    """Levels down to the last one where a path parts from another; below it nothing can merge."""
+    above = F.transform("names", lambda _, i: F.xxhash64(F.slice("names", F.lit(1), i)))
+    ways = shapes.select("host", "names", F.posexplode(above).alias("level", "above"))
+    here = F.get("names", F.col("level"))
+    nodes = ways.groupBy("host", "level", "above").agg(F.min(here).alias("first"), F.max(here).alias("last"))
+    deepest = nodes.where("first != last").agg(F.max("level")).first()[0]
+    return 0 if deepest is None else deepest + 1
 
 
 def judge(pages: DataFrame, tmp: Intermediates, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -82,19 +91,17 @@ def judge(pages: DataFrame, tmp: Intermediates, rules: Sequence[tuple[str, str]]
     """
     parts = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     ruled = parts.withColumns({"rule": _rule(rules, lambda v, r: r), "ruling": _rule(rules, lambda v, r: v)})
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/", LEVELS)
     general = lambda s: F.when(F.regexp_like(s, F.lit("[0-9]")), "*").otherwise(s)
-    levels = {f"s{i}": general(F.coalesce(F.get(segments, F.lit(i)), F.lit(""))) for i in range(LEVELS)}
-    ruled = ruled.withColumns(levels)
-    original = ["host", *levels]
+    ruled = ruled.withColumn("names", F.transform(F.split(F.regexp_replace("path", "^/", ""), "/"), general))
+    original = ["host", "names"]
 
     shapes = ruled.groupBy(*original).agg(
         F.count("*").alias("pages"), F.count("ruling").alias("labels"), F.count_if(F.col("ruling") == "block").alias("blocked")
     )
     tree = tmp.store(shapes.withColumn("shape", F.struct(*original)), "path-shapes")
-    for level in range(LEVELS):
+    for level in range(_branching_levels(tree)):
         tree = tmp.store(_merge_level(tree, level), "path-templates")
-    tree = tree.withColumn("template", F.concat(F.lit("/"), F.array_join(F.array_compact(F.array(*[F.nullif(s, F.lit("")) for s in levels])), "/")))
+    tree = tree.withColumn("template", F.concat(F.lit("/"), F.array_join(F.array_remove("names", ""), "/")))
 
     counts = [F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked")]
     per_host = tree.groupBy("host", "template").agg(*counts)

@@ -48,9 +48,9 @@ def test_strict_spans_equal_the_plain_patterns(spark, tmp):
 
 
 def test_long_texts_take_linear_time(spark, tmp):
-    texts = ["a" * 20_000, "1" * 20_000, "a." * 10_000 + "@", "a@b" + ".c" * 5_000, "+1" + " (" * 10_000, "1.2." * 5_000]
+    texts = ["a" * 20_000, "1" * 20_000, "a." * 10_000 + "@", "a@b" + ".c" * 5_000, "+1" + " (" * 10_000, "1.2." * 5_000, "log a@b.cd " * 100_000]
     got = {r.doc_id: len(r.found) for r in find_personal_data(documents(spark, texts), tmp).collect()}
-    assert got == {0: 0, 1: 0, 2: 0, 3: 1, 4: 0, 5: 2_500}
+    assert got == {0: 0, 1: 0, 2: 0, 3: 1, 4: 0, 5: 2_500, 6: 100_000}
 
 
 def test_the_classifier_adds_likely_spans_and_leaves_clean_texts_alone(spark, tmp):
