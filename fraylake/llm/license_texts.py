@@ -119,8 +119,12 @@ TEMPLATES = {
     "EPL-1.0": "made available under the terms of the Eclipse Public License v1.0",
     "EPL-2.0": "made available under the terms of the Eclipse Public License 2.0",
     "ISC": "Released under the ISC License",
+    "ISC-named": "ISC licensed",
+    "ISC-short": "Licensed under ISC",
     "ISC-text": _ISC_GRANT + _ISC_CONDITION + _ISC_WARRANTY,
     "MIT": "Released under the MIT License",
+    "MIT-named": "MIT licensed",
+    "MIT-short": "Licensed under MIT",
     "MIT-0-text": _MIT_GRANT + _MIT_RIGHTS + _MIT_WARRANTY,
     "MIT-full-text": _MIT_GRANT + _MIT_RIGHTS + _MIT_CONDITION + _MIT_WARRANTY,
     "MIT-text": _MIT_GRANT,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from fraylake.llm import chats
+from fraylake.llm import chats, license_scan
 from fraylake.llm.license_scan import SAME, TELLING, TEMPLATES, scan_licenses
 from fraylake.llm.url_paths import judge
 from samples import documents, odd_texts, prose
@@ -116,6 +116,10 @@ def test_sibling_licenses_keep_their_own_names(spark):
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
         "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "GPL-3.0-or-later",
         "Released under the Made-up License": None,
+        "The report was released under the supervision of MIT researchers": None,
+        "He was released under the ISC rules for prisoners": None,
+        "Licensed under MIT.": "MIT-short",
+        "This project is MIT licensed.": "MIT-named",
         "Licensed under the Apache License, Version 1.1": None,
         TEMPLATES["BSD-2-Clause-text"].replace("HOLDER", "OWNER"): "BSD-2-Clause-text",
     }
@@ -138,3 +142,19 @@ def test_notices_may_lack_change_or_insert_a_word(spark):
     for r in scan_licenses(documents(spark, texts)).collect():
         got.setdefault(r.doc_id, []).append(r.license)
     assert [(t, got.get(i), [w]) for i, (t, w) in enumerate(zip(texts, want)) if got.get(i) != [w]] == []
+
+
+def test_fingerprints_lead_to_every_notice():
+    """Aligning every template at each of its words finds nothing more."""
+    rng = random.Random(8)
+    quick = license_scan._finder(TEMPLATES, 0.8)
+    everywhere = license_scan._finder(TEMPLATES, 0.8, lambda t: {i: (w,) for i, w in enumerate(t.words)})
+    for name, notice in TEMPLATES.items():
+        words = notice.split()
+        for _ in range(3):
+            changed = list(words)
+            for _ in range(rng.randint(0, max(1, len(words) // 8))):
+                i = rng.randrange(len(changed))
+                changed[i : i + 1] = rng.choice([[], ["invented"], [changed[i], "invented"]]) if len(changed) > 1 else changed[i : i + 1]
+            text = f"{prose(rng, 10)} {' '.join(changed)} {prose(rng, 10)}"
+            assert list(quick(text)) == list(everywhere(text)), text
