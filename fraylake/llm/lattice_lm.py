@@ -40,8 +40,11 @@ FREQUENT = 50_000
 PRIOR = 0.1
 #: Taken from the count of every training word for words not seen.
 DISCOUNT = 0.75
-#: Bytes of words whose segmentations are held at once, which bounds the memory.
+#: Bytes of words that are followed together.
 BLOCK = 1 << 18
+#: Bytes whose pieces are held at once. This bounds the memory also within a word,
+#: as text without white space can be one word of many megabytes.
+STRETCH = 2 * BLOCK
 #: Texts whose words are counted at once, far fewer than Spark passes in a batch.
 TEXTS = 256
 
@@ -75,9 +78,10 @@ class PieceTree:
     def _edge(self, node, byte):
         return node * (self.END + 1) + byte
 
-    def matches(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and number of every piece in ``text``."""
-        start, node = np.arange(len(text)), np.zeros(len(text), dtype=np.int64)
+    def matches(self, text: np.ndarray, lo: int, hi: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and number of every piece in ``text`` that starts from ``lo`` up to ``hi``."""
+        start = np.arange(lo, min(hi, len(text)))
+        node = np.zeros(len(start), dtype=np.int64)
         found, length = [], 0
         while len(start):
             edge = self._edge(node, text[start + length])
@@ -92,28 +96,36 @@ class PieceTree:
 class Lattice:
     """All segmentations of some words into pieces with the given scores.
 
-    The places of all words lie in one array. Each step of a recursion handles
-    the pieces that start at the same place of their words, for all words together.
+    The places of all words lie in one array, which is followed stretch by stretch.
+    Each step of a recursion handles the pieces of a stretch that start at the same
+    place of their words, for all words together.
     """
 
     def __init__(self, words: Sequence[bytes], tree: PieceTree, scores: np.ndarray):
+        self.tree, self.scores = tree, scores
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         self.last = np.cumsum(sizes + 1) - 1
-        first = self.last - sizes
-        text = np.frombuffer(b"".join(w + b"\0" for w in words), np.uint8).astype(np.int64)
-        text[self.last] = tree.END
-        start, end, piece = tree.matches(text)
-        place = start - np.repeat(first, sizes + 1)[start]
+        self.first = self.last - sizes
+        self.text = np.frombuffer(b"".join(w + b"\0" for w in words), np.uint8).astype(np.int16)
+        self.text[self.last] = tree.END
+        self.upto = np.full(len(self.text), -np.inf)
+        self.upto[self.first] = 0
+        for lo in range(0, len(self.text), STRETCH):
+            # The last stretch is kept, since going back begins with it.
+            self.pieces = self._pieces(lo)
+            start, end, _, score, steps = self.pieces
+            for step in steps:
+                to = end[step]
+                self.upto[to] = np.logaddexp(self.upto[to], self.upto[start[step]] + score[step])
+
+    def _pieces(self, lo: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[slice]]:
+        """Start, end, number and score of the pieces that start in one stretch, and the steps over them."""
+        start, end, piece = self.tree.matches(self.text, lo, lo + STRETCH)
+        place = start - self.first[np.searchsorted(self.first, start, side="right") - 1]
         order = np.argsort(place, kind="stable")
-        self.start, self.end, self.piece = start[order], end[order], piece[order]
-        self.score = scores[self.piece]
-        cuts = np.searchsorted(place[order], np.arange(sizes.max() + 1)).tolist()
-        self.steps = [slice(*cut) for cut in pairwise(cuts)]
-        self.upto = np.full(len(text), -np.inf)
-        self.upto[first] = 0
-        for step in self.steps:
-            to = self.end[step]
-            self.upto[to] = np.logaddexp(self.upto[to], self.upto[self.start[step]] + self.score[step])
+        start, end, piece = start[order], end[order], piece[order]
+        cuts = [0, *(np.flatnonzero(np.diff(place[order])) + 1).tolist(), len(order)]
+        return start, end, piece, self.scores[piece], [slice(*cut) for cut in pairwise(cuts)]
 
     def log_probability(self) -> np.ndarray:
         """Of each word, summed over its segmentations."""
@@ -122,13 +134,18 @@ class Lattice:
     def expected(self, times: np.ndarray, n_pieces: int) -> np.ndarray:
         """Expected uses of each piece when the words occur so many times."""
         # Shares flow back from the end of a word over the pieces that lead there.
-        share = np.zeros(len(self.upto))
+        share, total = np.zeros(len(self.upto)), np.zeros(n_pieces)
         share[self.last] = times
-        uses = np.exp(self.upto[self.start] + self.score - self.upto[self.end])
-        for step in reversed(self.steps):
-            uses[step] *= share[self.end[step]]
-            np.add.at(share, self.start[step], uses[step])
-        return np.bincount(self.piece, uses, n_pieces)
+        pieces = self.pieces
+        for lo in reversed(range(0, len(self.text), STRETCH)):
+            start, end, piece, score, steps = pieces or self._pieces(lo)
+            pieces = None
+            uses = np.exp(self.upto[start] + score - self.upto[end])
+            for step in reversed(steps):
+                uses[step] *= share[end[step]]
+                np.add.at(share, start[step], uses[step])
+            total += np.bincount(piece, uses, n_pieces)
+        return total
 
 
 def _word(text: str) -> bytes:
@@ -193,6 +210,8 @@ def score_documents(docs: DataFrame, held_out: Column, tmp: Intermediates, vocab
     are an end token. Repeated rows are scored, and learned from, each for itself.
     ``tmp`` holds tables that the result reads.
     """
+    if not vocabulary and not os.environ.get("TOKENIZER_DIR"):
+        raise ValueError(f"no vocabulary: pass the path of one, or set TOKENIZER_DIR to the folder that holds {VOCABULARY}")
     pieces = read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     counted = tmp.store(_counted(docs, held_out), "document-words")
     each = counted.select("row", "held_out", F.inline(F.arrays_zip("words", "times"))).withColumnRenamed("words", "word")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,44 @@ def test_forward_sums_all_segmentations_and_expects_their_pieces(vocabulary):
     assert all(math.isclose(got[p], want[p], abs_tol=1e-12) for p in pieces)
 
 
+def test_words_longer_than_a_stretch(vocabulary, monkeypatch):
+    pieces = lattice_lm.read_pieces(vocabulary)
+    tree, scores = lattice_lm.PieceTree(pieces), np.array(list(pieces.values()))
+    rng = random.Random(5)
+    words = [b" " + bytes(rng.choices(b"w0123.one", k=n)) for n in (3, 700, 1, 0, 64, 2000, 12)]
+    times = np.arange(1, len(words) + 1)
+    follow = lambda lattice: (lattice.log_probability(), lattice.expected(times, len(pieces)))
+    likelihood, uses = follow(lattice_lm.Lattice(words, tree, scores))
+    for stretch in (1, 5, 64, 333):
+        monkeypatch.setattr(lattice_lm, "STRETCH", stretch)
+        got = follow(lattice_lm.Lattice(words, tree, scores))
+        assert np.allclose(got[0], likelihood) and np.allclose(got[1], uses)
+
+
+def test_memory_of_a_long_word(vocabulary, monkeypatch):
+    monkeypatch.setattr(lattice_lm, "STRETCH", 4096)
+    pieces = lattice_lm.read_pieces(vocabulary)
+    tree, scores = lattice_lm.PieceTree(pieces), np.array(list(pieces.values()))
+
+    def peak(size):
+        word = b" " + b"w123one0." * (size // 9)
+        tracemalloc.start()
+        try:
+            lattice_lm.Lattice([word], tree, scores).expected(np.array([1]), len(pieces))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    # A longer word adds its text and two sums for each byte, but no pieces.
+    assert peak(90_000) - peak(45_000) < 45_000 * 24
+
+
+def test_missing_vocabulary_is_named(spark, tmp, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        lattice_lm.score_documents(documents(spark, ["a"]), F.lit(False), tmp)
+
+
 def test_scores_and_counts(spark, tmp, vocabulary, monkeypatch):
     monkeypatch.setattr(lattice_lm, "FREQUENT", 20)
     monkeypatch.setattr(lattice_lm, "TEXTS", 7)
