@@ -2,9 +2,14 @@
 
 The index is a Parquet table on shared storage, bucketed and sorted by digest.
 Each batch of documents is reduced to one row per digest, the digests that
-earlier batches brought are removed by a sort-merge anti-join (the index side
-is neither shuffled nor sorted again), and the rest is appended. A table of
-copies, however large its groups, is pre-aggregated before it is shuffled.
+earlier batches brought are removed by a sort-merge anti-join, and the rest is
+appended. A table of copies, however large its groups, is pre-aggregated before
+it is shuffled.
+
+What a batch costs: every bucket of the index is read once (its digests only)
+and sorted within its task, since appended files end the order across a bucket,
+but it is never shuffled. Few large batches are therefore cheaper than many
+small ones.
 """
 
 from __future__ import annotations
@@ -22,14 +27,15 @@ class DigestIndex:
 
     ``path`` is a folder on storage that the whole cluster shares; an index
     found there is continued. ``buckets`` is fixed when the index is created:
-    choose it so that a bucket of the final index fits a task comfortably.
+    choose it so that a bucket of the final index fits a task comfortably. The
+    session's catalog holds the table until ``forget`` is called.
 
     A batch has a name. Adding the same batch again, after a job was lost half
     way, changes nothing and gives the same answer.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.buckets = spark, buckets
+        self.spark, self.path, self.buckets = spark, path, buckets
         self.table = f"digest_index_{hashlib.md5(path.encode()).hexdigest()[:16]}"
         location = path.replace("'", "\\'")
         spark.sql(
@@ -41,6 +47,11 @@ class DigestIndex:
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
+    def forget(self) -> None:
+        """Remove the table from the session's catalog. Its files stay, and what
+        ``mark`` returned can still be read."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def add(self, docs: DataFrame, batch: str) -> None:
         """Append the digests of ``docs`` that no batch has brought yet."""
         groups = (
@@ -62,7 +73,10 @@ class DigestIndex:
         """
         self.add(docs, batch)
         digests = docs.select("doc_id", text_digest(whole_text()).alias("digest"))
-        return digests.join(self.rows(), "digest").select(
+        # Read as plain files, so that both sides are shuffled: Spark can then split
+        # the rows of a text that much of the corpus shares, which it can't in a bucket.
+        index = self.spark.read.schema(self.rows().schema).parquet(self.path)
+        return digests.join(index, "digest").select(
             "doc_id",
             "keep_id",
             "group_size",

@@ -48,7 +48,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts, from a new digest index."""
     index = DigestIndex(spark, Intermediates(spark).keep_until_exit().folder("digest-index"))
-    return index.mark(read_table(spark, folder, "documents"), "documents")
+    marked = index.mark(read_table(spark, folder, "documents"), "documents")
+    index.forget()
+    return marked
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,6 +41,29 @@ def test_marks_agree_with_grouping_in_memory(spark, tmp):
             assert (got[i].keep_id, got[i].group_size, got[i].kept, got[i].text_sha256) == want
 
 
+def test_rows_of_a_common_text_are_spread_over_tasks(spark, tmp):
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
+    index = DigestIndex(spark, tmp.folder("index"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40KB",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        marked = index.mark(docs, "first")
+        index.forget()
+        same = marked.where("group_size > 1").groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("doc_id").alias("n")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sum(r.n for r in same) == 180_000
+    assert len(same) > 1 and max(r.n for r in same) < 120_000
+
+
 def test_index_remembers_earlier_batches_and_repeats_a_batch_safely(spark, tmp):
     folder = tmp.folder("index")
     index = DigestIndex(spark, folder, buckets=3)
