@@ -16,7 +16,7 @@ PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"
 END_OF_MESSAGE = "end-of-message-5d1f0c"
 
 
-def parse_message(value="value") -> Column:
+def parse_message(value="value", fields: T.StructType = POSITION_MESSAGE) -> Column:
     """The six position fields of a message, as the first element of an array
     whose second one shows that the whole text was read; ``only_message`` checks it.
 
@@ -25,7 +25,7 @@ def parse_message(value="value") -> Column:
     """
     v = F.col(value) if isinstance(value, str) else value
     end = F.lit(f',{{"deviceId":"{END_OF_MESSAGE}"}}]')
-    return F.from_json(F.concat(F.lit("["), v, end), T.ArrayType(POSITION_MESSAGE), PARSE_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), v, end), T.ArrayType(fields), PARSE_OPTIONS)
 
 
 def only_message(parsed: Column) -> Column:
@@ -35,6 +35,13 @@ def only_message(parsed: Column) -> Column:
     return F.get(parsed, F.when(whole, 0))
 
 
+def time_sent_as_text(value="value") -> Column:
+    """The ``ts`` of a message that sends its digits as text; otherwise null."""
+    fields = T.StructType([T.StructField("ts", T.StringType()), POSITION_MESSAGE["deviceId"]])
+    text = only_message(parse_message(value, fields))["ts"]
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
+
+
 def as_written(value: Column, field: str, parsed: Column) -> Column:
     """The text of a number in a text field as the message has it (``1e3``), where
     Spark's JSON reader gives the number's own form (``1000.0``)."""

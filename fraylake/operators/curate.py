@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraylake.functions.messages import TEXT_FIELDS, as_written, only_message, parse_message, wrong_type_text
+from fraylake.functions.messages import TEXT_FIELDS, as_written, only_message, parse_message, time_sent_as_text, wrong_type_text
 from fraylake.functions.timecols import day_of_week, event_date, event_time, hour_of_day
 from fraylake.schemas import POSITION_MESSAGE, columns
 
@@ -92,6 +92,18 @@ def rejected_from_bronze(bronze: DataFrame) -> DataFrame:
     )
 
 
+def restored_positions(bronze: DataFrame) -> DataFrame:
+    """The records that fail validation, with what can be restored from the record
+    itself: the device from the key, as records are keyed by device, and the time
+    from digits sent as text. Records that still lack either keep a null there."""
+    parsed = parse_positions(bronze, keep=("partition", "offset", "key", "value", "kafka_ts")).withColumn("reason", rejection_reason())
+    return (
+        parsed.where(F.col("reason").isNotNull())
+        .withColumn("deviceId", F.coalesce("deviceId", "key"))
+        .withColumn("ts", F.coalesce("ts", time_sent_as_text()))
+    )
+
+
 def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per ``keys``: the row that sorts first by ``order`` (ascending),
     with all its values. Deterministic when ``order`` is unique within a key.

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraylake.operators import curate, marts
-from fraylake.plans import catalog, gold, reports, silver
-from fraylake.session import run_concurrently, scratch_folder, use_utc
+from fraylake.plans import catalog, gold, reports, silver, upkeep
+from fraylake.session import Intermediates, run_concurrently, scratch_folder, use_utc
 from fraylake.sources import lake, stream
 from fraylake.sources.lake import LakePaths
 from fraylake.sources.tables import read_table
@@ -130,3 +130,25 @@ def rejected_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     envelopes = read_table(spark, tables_dir, "position_envelopes")
     silver.write_quarantine(curate.bronze_envelope(envelopes), paths)
     return silver.read_quarantine(spark, paths)
+
+
+def lake_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records break each rule of the game; they are set aside for inspection."""
+    paths = new_lake(spark)
+    envelopes, alerts, combats = (read_table(spark, tables_dir, t) for t in ("position_envelopes", "bronze_alerts", "bronze_combats"))
+    return upkeep.check_lake(curate.bronze_envelope(envelopes), alerts, combats, paths)
+
+
+def recover_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The positions added to a fresh silver table from records that curation rejects."""
+    paths = new_lake(spark)
+    build_silver(spark, tables_dir, paths, events=())
+    bronze = curate.bronze_envelope(read_table(spark, tables_dir, "position_envelopes"))
+    return upkeep.recover_positions(bronze, paths, Intermediates(spark).keep_until_exit())
+
+
+def unify_factions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings, positions, alerts, wins and losses of each faction after a fresh lake got one name for each."""
+    paths = new_lake(spark)
+    build_silver(spark, tables_dir, paths)
+    return upkeep.unify_factions(spark, paths, Intermediates(spark).keep_until_exit())

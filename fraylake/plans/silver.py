@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 _PROVENANCE = ["src_partition", "src_offset"]
 
 
-def _silver_with_provenance(valid: DataFrame) -> DataFrame:
+def silver_with_provenance(valid: DataFrame) -> DataFrame:
     deduped = curate.dedup_positions(valid)
     faction = F.when(F.col("faction") == "", F.lit(None).cast("string")).otherwise(F.col("faction"))
     return curate.with_event_time(deduped.withColumn("faction", faction)).select(
@@ -41,7 +41,7 @@ def _silver_with_provenance(valid: DataFrame) -> DataFrame:
     )
 
 
-def _stored_and_counted(rows: DataFrame, tmp: Intermediates, name: str, **counts: F.Column) -> tuple[DataFrame, dict[str, int]]:
+def stored_and_counted(rows: DataFrame, tmp: Intermediates, name: str, **counts: F.Column) -> tuple[DataFrame, dict[str, int]]:
     """Store rows once and count them while they are written. No shuffle follows
     in that job, so a task that runs again after the loss of an executor counts once."""
     obs = Observation(f"stored_{name}")
@@ -57,10 +57,10 @@ def stage_counts(bronze_rows: DataFrame, paths: LakePaths) -> dict[str, int]:
     spark = bronze_rows.sparkSession
     with Intermediates(spark) as tmp:
         is_valid = F.col("deviceId").isNotNull() & F.col("ts").isNotNull()
-        parsed, counts = _stored_and_counted(
+        parsed, counts = stored_and_counted(
             curate.parse_positions(bronze_rows), tmp, "parsed-positions", envelopes=F.count(F.lit(1)), valid_positions=F.count_if(is_valid)
         )
-        silver = _silver_with_provenance(curate.valid_positions(parsed))
+        silver = silver_with_provenance(curate.valid_positions(parsed))
         counts["silver_positions"] = lake.silver_table(spark, paths, "positions").replace(silver)
     log.info("silver positions: %(silver_positions)d curated from %(valid_positions)d valid of %(envelopes)d records", counts)
     return counts
@@ -72,7 +72,7 @@ def write_silver_positions(bronze_rows: DataFrame, paths: LakePaths) -> int:
     parse, validate, deduplicate, date; replace the table, partitioned by date and
     faction. Returns the curated row count."""
     valid = curate.valid_positions(curate.parse_positions(bronze_rows))
-    n = lake.silver_table(bronze_rows.sparkSession, paths, "positions").replace(_silver_with_provenance(valid))
+    n = lake.silver_table(bronze_rows.sparkSession, paths, "positions").replace(silver_with_provenance(valid))
     log.info("silver positions: %d curated", n)
     return n
 
@@ -82,7 +82,7 @@ def event_stage_counts(bronze: DataFrame, paths: LakePaths, name: str) -> dict[s
     """Full rebuild of silver alerts or combats, reporting the archived rows
     read and the curated rows written."""
     with Intermediates(bronze.sparkSession) as tmp:
-        rows, counts = _stored_and_counted(bronze, tmp, f"bronze-{name}", n=F.count(F.lit(1)))
+        rows, counts = stored_and_counted(bronze, tmp, f"bronze-{name}", n=F.count(F.lit(1)))
         curated = write_silver_events(rows, paths, name)
     return {f"bronze_{name}": counts["n"], f"silver_{name}": curated}
 
@@ -129,7 +129,7 @@ def silver_refresh(spark: SparkSession, paths: LakePaths) -> dict[str, int]:
     return counts
 
 
-def _merge(table: VersionedTable, fresh: DataFrame, keep_first, tmp: Intermediates) -> list:
+def merge_rows(table: VersionedTable, fresh: DataFrame, keep_first, tmp: Intermediates) -> list:
     """Put new rows and the stored rows of their dates through ``keep_first`` and
     replace those dates. Returns the dates: at most one per calendar day."""
     fresh = tmp.store(fresh, "merge-increment")
@@ -154,7 +154,7 @@ def merge_silver_positions(spark: SparkSession, increment_rows: DataFrame, paths
     with Intermediates(spark) as tmp:
         valid = curate.valid_positions(curate.parse_positions(increment_rows))
         keep_first = lambda rows: curate.keep_first(rows, ["deviceId", "ts"], _PROVENANCE)
-        return _merge(lake.silver_table(spark, paths, "positions"), _silver_with_provenance(valid), keep_first, tmp)
+        return merge_rows(lake.silver_table(spark, paths, "positions"), silver_with_provenance(valid), keep_first, tmp)
 
 
 @in_utc
@@ -164,14 +164,19 @@ def merge_silver_events(spark: SparkSession, snapshot: DataFrame, paths: LakePat
     replaced. Upserting the same snapshot twice changes nothing."""
     table = lake.silver_table(spark, paths, name)
     with Intermediates(spark) as tmp:
-        return _merge(table, curate.with_event_time(snapshot).select(*table.schema.names), curate.dedup_events, tmp)
+        return merge_rows(table, curate.with_event_time(snapshot).select(*table.schema.names), curate.dedup_events, tmp)
 
 
 @in_utc
 def write_quarantine(bronze_rows: DataFrame, paths: LakePaths) -> int:
     """Write the records that curation drops (no device id or timestamp) with
     the reason, partitioned by broker date; returns the rows written."""
-    rejected = curate.rejected_from_bronze(bronze_rows).withColumn("ingest_date", F.to_date("kafka_ts"))
+    return store_quarantine(curate.rejected_from_bronze(bronze_rows), paths)
+
+
+def store_quarantine(rejected: DataFrame, paths: LakePaths) -> int:
+    """Replace the quarantine of position records; returns the rows written."""
+    rejected = rejected.withColumn("ingest_date", F.to_date("kafka_ts"))
     obs = Observation("quarantine_positions")
     watched = rejected.hint("rebalance", "ingest_date").observe(obs, F.count(F.lit(1)).alias("n_rows"))
     lake.parquet_overwrite(watched, paths.quarantine("positions"), ["ingest_date"], rebalance=False)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import bag, duck_for
-from fraylake.plans import catalog, lake_queries, player_sql, reference_sql
+from fraylake.plans import catalog, lake_queries, player_sql, reference_sql, upkeep_sql
 
 CATALOG_QUERIES = [n for n in reference_sql.BY_QUERY if hasattr(catalog, n)]
 LAKE_QUERIES = ["silver_positions", "parquet_scan", "silver_alerts", "silver_combats", "gold_refresh", "lake_reports", "stage_row_counts", "rejected_positions", "top_winning_factions"]
@@ -38,3 +38,9 @@ def test_lake_query_matches_sql(spark, odd_dir, name):
 def test_player_query_matches_sql(spark, small_dir, odd_dir, name):
     for folder in (small_dir, odd_dir):
         _compare(spark, folder, getattr(catalog, name), player_sql.BY_QUERY[name], 3)
+
+
+@pytest.mark.parametrize("name", upkeep_sql.BY_QUERY)
+def test_upkeep_query_matches_sql(spark, small_dir, odd_dir, name):
+    for folder in (small_dir, odd_dir):
+        _compare(spark, folder, getattr(lake_queries, name), upkeep_sql.BY_QUERY[name])
