@@ -50,18 +50,19 @@ def approx_daily_active_devices(silver: DataFrame, lg_k: int = DEFAULT_LG_K, exa
     devices or fewer are then counted exactly over their own rows only (a
     semi-join on the small-group keys), so the distinct-pair shuffle stays
     bounded by ``exact_below`` pairs per small group while large groups never
-    pay for it.
+    pay for it. The three columns needed are stored first, since they are read
+    twice and ``silver`` may still have to be curated.
     """
     keys = ["date", "faction"]
-    estimated = silver.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg("deviceId", lg_k)).alias("estimate"))
+    devices = materialize(silver.select(*keys, "deviceId"), "active-devices")
+    estimated = devices.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg("deviceId", lg_k)).alias("estimate"))
     estimated = materialize(estimated, "device-estimates")
     small = estimated.where(F.col("estimate") <= F.lit(int(exact_below))).select(
         F.col("date").alias("_date"), F.col("faction").alias("_faction")
     )
     same_group = F.col("date").eqNullSafe(F.col("_date")) & F.col("faction").eqNullSafe(F.col("_faction"))
     exact = (
-        silver.select(*keys, "deviceId")
-        .join(small, same_group, "left_semi")
+        devices.join(small, same_group, "left_semi")
         .groupBy(*keys)
         .agg(F.count_distinct("deviceId").alias("exact"))
         .select(F.col("date").alias("_date"), F.col("faction").alias("_faction"), "exact")
