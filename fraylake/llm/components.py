@@ -11,7 +11,7 @@ from fraylake.session import Intermediates
 def _toward_least(sides: DataFrame) -> DataFrame:
     """Link each ``u`` and its neighbours ``v``, all smaller, to the least of them."""
     least = sides.groupBy("u").agg(F.min("v").alias("least"))
-    moved = sides.join(least, "u")
+    moved = sides.join(least.hint("merge"), "u")
     return (
         moved.select(F.explode(F.array("u", "v")).alias("node"), "least")
         .where("node != least")
@@ -28,7 +28,8 @@ def connected_components(links: DataFrame, tmp: Intermediates) -> DataFrame:
     ones, until nothing changes; the number of passes grows with the logarithm
     of the longest chain. A pass aggregates and joins, so a node with any
     number of neighbours is never held in one place, and no link reaches the
-    driver. Each pass is stored, which cuts the lineage.
+    driver: the joins are merge joins, never broadcast. Each pass is stored,
+    which cuts the lineage.
     """
     a, b = links.columns
     state = tmp.store(
@@ -45,5 +46,5 @@ def connected_components(links: DataFrame, tmp: Intermediates) -> DataFrame:
         both = state.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(state.select("lo", "hi"))
         # Larger neighbours move to the least neighbour, u itself stays where it is.
         least = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("least"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        large = both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
         state = tmp.store(_toward_least(large).distinct(), "links")

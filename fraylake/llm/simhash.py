@@ -10,6 +10,11 @@ that meet are verified by their bit distance.
 
 Copies share a fingerprint and are one entry of the index, and a posting can
 never hold more than 256**d distinct fingerprints, whatever the corpus.
+
+Spark takes the size of a join's side from the files below it. The index has
+28 rows for each of theirs, and repetitive columns compress to almost nothing,
+so sides that grow with the corpus ask for a merge join: broadcast, they would
+have to fit into the driver.
 """
 
 from __future__ import annotations
@@ -68,7 +73,7 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
     masks = [signed(sum(c)) for c in combinations(byte, 8 - max_bits)]
     posting = F.explode(F.array(*[F.struct(F.lit(i).alias("positions"), F.col("fp").bitwiseAND(F.lit(m)).alias("bytes")) for i, m in enumerate(masks)]))
     index = prints.select("fp", posting.alias("at")).select("fp", "at.*")
-    pairs = index.alias("a").join(index.alias("b"), ["positions", "bytes"]).where("a.fp < b.fp")
+    pairs = index.alias("a").join(index.alias("b").hint("merge"), ["positions", "bytes"]).where("a.fp < b.fp")
     differ = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     first_shared = F.coalesce(*[F.when(differ.bitwiseAND(F.lit(m)) == 0, F.lit(i)) for i, m in enumerate(masks)])
     return pairs.where((F.col("positions") == first_shared) & (F.bit_count(differ) <= max_bits)).select(
@@ -80,11 +85,11 @@ def _groups(prints: DataFrame, max_bits: int, tmp: Intermediates) -> DataFrame:
     """(fp, component, component_id) from stored rows with doc_id and fp."""
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least_id"))
     labels = connected_components(_links(distinct, max_bits), tmp)
-    labelled = distinct.join(labels.withColumnRenamed("node", "fp"), "fp", "left").select(
+    labelled = distinct.join(labels.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").select(
         "fp", "least_id", F.coalesce("component", "fp").alias("component")
     )
     ids = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return labelled.join(ids, "component").select("fp", "component", "component_id")
+    return labelled.join(ids.hint("merge"), "component").select("fp", "component", "component_id")
 
 
 def near_duplicates(docs: DataFrame, tmp: Intermediates, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -112,7 +117,7 @@ def one_per_group(docs: DataFrame, tmp: Intermediates, shingle_words: int = SHIN
     text_hash = F.xxhash64("text")
     prints = docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("fp"))
     prints = tmp.store(prints, "fingerprints")
-    first = prints.join(_groups(prints, max_bits, tmp).withColumnRenamed("component_id", "doc_id"), ["fp", "doc_id"])
+    first = prints.join(_groups(prints, max_bits, tmp).withColumnRenamed("component_id", "doc_id").hint("merge"), ["fp", "doc_id"])
     stays = first.groupBy("component", F.col("doc_id").alias("key")).agg(F.min("text_hash").alias("text_hash")).drop("component")
     rows = with_row(docs, key=F.col("doc_id"), text_hash=text_hash)
     named = rows.join(stays, ["key", "text_hash"], "left_semi").dropDuplicates(["key", "text_hash"])

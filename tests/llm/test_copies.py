@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from fraylake.llm import simhash
 from fraylake.llm.components import connected_components
 from fraylake.llm.digest_index import DigestIndex
 from fraylake.llm.simhash import near_duplicates, one_per_group
@@ -143,3 +144,9 @@ def test_empty_tables(spark, tmp):
     assert one_per_group(none, tmp).count() == 0
     index = DigestIndex(spark, tmp.folder("index"))
     assert index.mark(none, "a").count() == 0 and index.new_documents(none, "b").count() == 0
+
+
+def test_the_fingerprint_index_is_not_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fp"))
+    plan = simhash._links(prints, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
