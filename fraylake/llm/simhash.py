@@ -102,7 +102,8 @@ def near_duplicates(docs: DataFrame, tmp: Intermediates, shingle_words: int = SH
     id has a null component_id. ``tmp`` holds tables that the result reads.
     """
     prints = tmp.store(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")), "fingerprints")
-    return prints.join(_groups(prints, max_bits, tmp), "fp").select(
+    # Every fingerprint has a group. As a left join, only the groups may be broadcast, if they are few.
+    return prints.join(_groups(prints, max_bits, tmp), "fp", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
